@@ -16,10 +16,11 @@ _HERE = Path(__file__).parent
 def reference_sql(module_dir: str, name: str, **params) -> str:
     """The statement in ``<module_dir>/<name>.sql`` with its placeholders filled."""
     text = (_HERE / module_dir / f"{name}.sql").read_text(encoding="utf-8")
-    if "{accepted_records}" in text:
-        frag = (_HERE / "plans" / "survey_accepted_records.sql").read_text(encoding="utf-8")
-        frag = "\n".join(line for line in frag.splitlines() if not line.startswith("--"))
-        text = text.replace("{accepted_records}", frag)
+    for key, fragment in (("accepted_records", "survey_accepted_records"), ("all_records", "survey_all_records")):
+        if "{" + key + "}" in text:
+            frag = (_HERE / "plans" / f"{fragment}.sql").read_text(encoding="utf-8")
+            frag = "\n".join(line for line in frag.splitlines() if not line.startswith("--"))
+            text = text.replace("{" + key + "}", frag)
     for key, value in params.items():
         text = text.replace("{" + key + "}", str(value))
     return text
