@@ -60,7 +60,7 @@ class JobContext:
                     self._done = {n[:-5] for n in names if n.endswith(".done")}
                 break
         if not self.run_id:
-            self.run_id = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+            self.run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     # -- journal ------------------------------------------------------------------------
 
