@@ -97,7 +97,7 @@ def _normalize(uri: str) -> str:
 # -- schema sidecar -----------------------------------------------------------------------
 
 
-def _store_schema(df: DataFrame, path: str, partition_by: Sequence[str] | None) -> None:
+def store_schema(df: DataFrame, path: str, partition_by: Sequence[str] | None) -> None:
     spark = df.sparkSession
     payload = {"schema": json.loads(df.schema.json()), "partition_by": list(partition_by or [])}
     write_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}", json.dumps(payload))
@@ -135,7 +135,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    _store_schema(df, path, partition_by)
+    store_schema(df, path, partition_by)
 
 
 def overwrite_layer(
@@ -178,7 +178,7 @@ def append_layer(df: DataFrame, lake: Lake, layer: str, name: str, batch_col: st
         writer = writer.mode("append")
     writer.save(path)
     if stored is None:
-        _store_schema(df, path, partition_by)
+        store_schema(df, path, partition_by)
     return path
 
 
@@ -221,7 +221,7 @@ def publish_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified)
-    _store_schema(df, path, partition_by)
+    store_schema(df, path, partition_by)
     return qualified
 
 
