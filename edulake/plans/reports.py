@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from edulake.datasets import higher_ed as he
 from edulake.datasets import school
 from edulake.functions import codebooks as cb
-from edulake.functions.decode import decode, known_codes
+from edulake.functions.decode import BROADCAST_CODEBOOK_ROWS, decode, known_codes
 from edulake.functions.scalars import file_region, file_year, is_integer_text
 from edulake.operators.fill import SENTINEL
 from edulake.plans.higher_ed import align
@@ -82,14 +82,16 @@ def course_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course codes in teacher rows missing from the course codebook, with the likely intended code."""
     teachers = read_raw(spark, data_dir, "teacher_census").select("ID_DOCENTE", *school.COURSE_INPUTS)
     long = _unpivot_texts(teachers, ["ID_DOCENTE"], list(school.COURSE_INPUTS)).filter(F.col("code").isNotNull())
-    book, _ = known_codes(read_raw(spark, data_dir, "course_codes"))
-    codes = F.broadcast(book.select("code"))
+    book, rows = known_codes(read_raw(spark, data_dir, "course_codes"))
+    small = rows <= BROADCAST_CODEBOOK_ROWS
+    codes = F.broadcast(book.select("code")) if small else book.select("code")
     unknown = long.join(codes, "code", "left_anti")
     counted = unknown.groupBy("column_name", "code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("ID_DOCENTE").alias("teachers")
     )
     cleaned = F.upper(F.regexp_replace(F.col("code"), r"^\s+|\s+$", ""))
-    near = F.broadcast(book.select(F.col("code").alias("near_code")))
+    near = book.select(F.col("code").alias("near_code"))
+    near = F.broadcast(near) if small else near
     return counted.join(near, cleaned == F.col("near_code"), "left").select("column_name", "code", "rows", "teachers", "near_code")
 
 

@@ -115,6 +115,22 @@ def stored_schema(spark: SparkSession, path: str) -> tuple[T.StructType, list[st
 # -- writes -------------------------------------------------------------------------------
 
 
+def spread_for_write(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
+    """Give a partitioned write at least one task per core.
+
+    A partitioned write sorts each task's rows by the partition columns and opens one
+    file per partition value. A small input can arrive as very few splits (one per
+    Parquet row group), which would leave most cores idle during that work, so such a
+    frame is spread round-robin first. Large inputs already have many splits and pass
+    through unchanged, as do unpartitioned writes.
+    """
+    if not partition_by:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
     """Refuse to overwrite ``path`` when ``df`` reads any file below it.
 
@@ -131,7 +147,7 @@ def refuse_self_overwrite(df: DataFrame, path: str) -> None:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df`` (one Spark job) and store its schema."""
     refuse_self_overwrite(df, path)
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = spread_for_write(df, partition_by).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -171,7 +187,7 @@ def append_layer(df: DataFrame, lake: Lake, layer: str, name: str, batch_col: st
                 f"rows have {df.schema.simpleString()} partitioned by {partition_by}"
             )
     refuse_self_overwrite(df, path)
-    writer = df.write.format(lake.fmt)
+    writer = spread_for_write(df, partition_by).write.format(lake.fmt)
     if batch_col:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
     else:
@@ -217,7 +233,7 @@ def publish_table(
     path = lake.path(layer, name)
     refuse_self_overwrite(df, path)
     qualified = lake.table_name(name)
-    writer = df.write.format(lake.fmt).mode("overwrite").option("path", path)
+    writer = spread_for_write(df, partition_by).write.format(lake.fmt).mode("overwrite").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified)

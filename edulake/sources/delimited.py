@@ -39,8 +39,25 @@ def read_delimited(spark: SparkSession, paths: Sequence[str] | str, sep: str = "
 
 
 def header_of(spark: SparkSession, path: str, sep: str = "|", encoding: str = "UTF-8") -> tuple[str, ...]:
-    """The column names in the header line of one file (Spark reads only its first line)."""
-    return tuple(_reader(spark, sep, encoding).csv(path).columns)
+    """The column names in the header line of one file.
+
+    Only the first line of the file is read, through the cluster file system, so
+    sorting many files by header costs a few bytes each and no Spark job.
+    """
+    import csv
+    import io
+
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), encoding))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    if line is None:
+        return ()
+    return tuple(next(csv.reader(io.StringIO(line.lstrip("\ufeff")), delimiter=sep)))
 
 
 def list_files(spark: SparkSession, root: str, pattern: str) -> list[str]:
