@@ -245,3 +245,21 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     q = F.percentile_approx("age", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     agg = ages.groupBy("dataset", "ano").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("dataset", "ano", "n", *[F.col("q")[i].cast(T.IntegerType()).alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
+
+
+def teacher_count_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teacher rows and teachers per declared course, census year and region.
+
+    Each of the three course columns counts; courses are decoded with the course
+    codebook (broadcast after its size check), so two codes sharing one name count
+    together, and codes the codebook lacks stay as written. Empty course slots are
+    left out.
+    """
+    from edulake.functions.decode import decode_from_table
+
+    df = read_raw(spark, data_dir, "teacher_census").select(
+        file_year("source_file").alias("ano"), file_region("source_file").alias("regiao"), "ID_DOCENTE", *school.COURSE_INPUTS
+    )
+    long = df.unpivot(["ano", "regiao", "ID_DOCENTE"], list(school.COURSE_INPUTS), "slot", "Curso").filter(F.col("Curso").isNotNull())
+    named = decode_from_table(long, ["Curso"], read_raw(spark, data_dir, "course_codes"))
+    return named.groupBy("ano", "regiao", "Curso").agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct("ID_DOCENTE").alias("docentes"))
