@@ -60,14 +60,16 @@ def year_to_timestamp(c: ColumnOrName) -> Column:
     """Year (number or number text) to midnight of 1 January, without time zone.
 
     Strict: a value that is not a whole year stops the job with an error rather than
-    giving null. ``TimestampNTZ`` keeps the wall-clock value in every session zone.
+    giving null; a missing value (null) stays null. ``TimestampNTZ`` keeps the
+    wall-clock value in every session zone.
     """
     number = _col(c).cast("string").try_cast("double")
     whole = number.isNotNull() & (number == F.floor(number)) & number.between(1, 9999)
     year = number.cast("int")
     stamp = F.make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    message = F.concat(F.lit("not a whole year: "), F.coalesce(_col(c).cast("string"), F.lit("NULL")))
-    return F.when(whole, stamp).otherwise(F.raise_error(message).cast("timestamp_ntz"))
+    message = F.concat(F.lit("not a whole year: "), _col(c).cast("string"))
+    failure = F.raise_error(message).cast("timestamp_ntz")
+    return F.when(_col(c).isNull(), F.lit(None).cast("timestamp_ntz")).when(whole, stamp).otherwise(failure)
 
 
 def scale_units(c: ColumnOrName, factor: int = 1000) -> Column:
@@ -93,8 +95,8 @@ def round_measures(c: ColumnOrName, digits: int = 1) -> Column:
     return F.when(special, x).otherwise(text.cast("double"))
 
 
-# Age bands: lower bounds and the labels as the reference publishes them. Three labels
-# disagree with their bounds ([30,40) is '30 a 49' and so on); they are kept for parity.
+# Age bands: lower bounds and the published labels. Three labels disagree with their
+# bounds ([30,40) is '30 a 49' and so on); they are kept so tables match earlier releases.
 AGE_BAND_EDGES = (15, 20, 30, 40, 50, 60)
 AGE_BAND_LABELS = ("menos de 15", "15 a 19", "20 a 29", "30 a 49", "40 a 59", "50 a 69", "60+")
 # Labels that agree with the bounds, for callers who want them.

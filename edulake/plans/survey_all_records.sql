@@ -1,5 +1,5 @@
 -- Every record of every accepted response (all fetches), with its 0-based position.
--- Shared head of the reference queries over survey records.
+-- Shared head of the plain-SQL statements over survey records.
 accepted_all AS (
     SELECT request_id, table_code, url, fetched_at, TRY_CAST(body AS JSON) AS j
     FROM survey_payloads
