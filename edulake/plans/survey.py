@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,8 +87,14 @@ def survey_silver(records: DataFrame, spec: SurveyTable) -> DataFrame:
 def survey_body(spec: SurveyTable):
     def body(ctx: JobContext, inputs: Mapping[str, DataFrame]) -> DataFrame:
         payloads = inputs["survey_payloads"].filter(F.col("table_code") == spec.table_code)
-        records = ctx.write_layer(pl.payload_records(payloads), BRONZE, f"survey_{spec.table_code}_records")
-        ctx.write_layer(pl.quarantine(payloads), QUARANTINE, f"survey_{spec.table_code}_payloads")
+        # Bodies are parsed once: the classified responses feed both the records and the
+        # quarantine, and are kept (memory, then disk) only while those two are written.
+        flagged = pl.with_acceptance(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            records = ctx.write_layer(pl.records_of(flagged), BRONZE, f"survey_{spec.table_code}_records")
+            ctx.write_layer(pl.rejected_of(flagged), QUARANTINE, f"survey_{spec.table_code}_payloads")
+        finally:
+            flagged.unpersist()
         silver = ctx.write_layer(survey_silver(records, spec), SILVER, f"survey_{spec.table_code}")
         return ctx.publish(silver.select(*spec.columns), spec.gold_name)
 

@@ -52,20 +52,28 @@ def with_acceptance(payloads: DataFrame) -> DataFrame:
     )
 
 
+RECORD_KEYS = ("request_id", "table_code", "url", "fetched_at")
+
+
+def rejected_of(flagged: DataFrame) -> DataFrame:
+    """The rejected rows of classified responses (see ``with_acceptance``), with the reason."""
+    return flagged.filter(~F.col("accepted")).select("request_id", "url", "http_status", "reason")
+
+
+def records_of(flagged: DataFrame, keep: tuple[str, ...] = RECORD_KEYS) -> DataFrame:
+    """One row per record of the accepted classified responses; ``record_no`` is 0-based."""
+    exploded = flagged.filter(F.col("accepted")).select(*keep, F.posexplode("records").alias("record_no", "r"))
+    return exploded.select(*keep, F.col("record_no").cast("int").alias("record_no"), *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS])
+
+
 def quarantine(payloads: DataFrame) -> DataFrame:
     """Responses that cannot be used, each with its reason."""
-    return (
-        with_acceptance(payloads)
-        .filter(~F.col("accepted"))
-        .select("request_id", "url", "http_status", "reason")
-    )
+    return rejected_of(with_acceptance(payloads))
 
 
-def payload_records(payloads: DataFrame, keep: tuple[str, ...] = ("request_id", "table_code", "url", "fetched_at")) -> DataFrame:
+def payload_records(payloads: DataFrame, keep: tuple[str, ...] = RECORD_KEYS) -> DataFrame:
     """One row per record of every accepted response; ``record_no`` is its 0-based position."""
-    accepted = with_acceptance(payloads).filter(F.col("accepted"))
-    exploded = accepted.select(*keep, F.posexplode("records").alias("record_no", "r"))
-    return exploded.select(*keep, F.col("record_no").cast("int").alias("record_no"), *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS])
+    return records_of(with_acceptance(payloads), keep)
 
 
 def latest_by_url(payloads: DataFrame) -> DataFrame:
