@@ -86,7 +86,7 @@ def latest_by_url(payloads: DataFrame) -> DataFrame:
     flagged = with_acceptance(payloads)
     best = F.max(F.when(F.col("accepted"), F.struct("fetched_at", "request_id")))
     agg = flagged.groupBy("url").agg(
-        F.first("table_code").alias("table_code"),
+        F.max("table_code").alias("table_code"),
         F.count(F.lit(1)).alias("fetches"),
         F.count_if("accepted").alias("accepted"),
         best.alias("best"),
