@@ -19,7 +19,13 @@ from edulake.streaming import ingest
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    schema = spark.read.parquet(raw_path(data_dir, table)).schema
+    """The raw table as a stream: its folder of part files, or the single file by name."""
+    path = raw_path(data_dir, table)
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        return ingest.stream_folder(spark, path, "*.parquet", schema, files_per_batch)
     return ingest.stream_folder(spark, data_dir, f"{table}*.parquet", schema, files_per_batch)
 
 
