@@ -178,6 +178,12 @@ def education_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold
 
 
+def spending_sheet_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region rows of every spending workbook, as stored text: year in A, seven shares in B:H."""
+    region = spending_region(read_raw(spark, data_dir, "sheet_cells"))
+    return region.select("workbook", "row_num", *[F.col(f"`{c}`") for c in ("Ano", *SPENDING_MEASURES)])
+
+
 def spending_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct year texts of the spending regions and their timestamps (strict)."""
     region = spending_region(read_raw(spark, data_dir, "sheet_cells"))
