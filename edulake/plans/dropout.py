@@ -13,6 +13,7 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -74,9 +75,17 @@ def dropout_pipeline() -> Pipeline:
 
 
 def train(records: DataFrame) -> PipelineModel:
-    """Fit on the training vintages' rows with a known status."""
+    """Fit on the training vintages' rows with a known status.
+
+    The feature rows are kept (memory, then disk) while the stages fit, so the index,
+    encoder and solver passes do not recompute them from the raw table.
+    """
     rows = features(records).filter(F.col("vintage").isin(list(TRAIN_VINTAGES)) & F.col("label").isNotNull())
-    return dropout_pipeline().fit(rows)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return dropout_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, records: DataFrame) -> DataFrame:
