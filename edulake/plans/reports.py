@@ -263,3 +263,15 @@ def teacher_count_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     long = df.unpivot(["ano", "regiao", "ID_DOCENTE"], list(school.COURSE_INPUTS), "slot", "Curso").filter(F.col("Curso").isNotNull())
     named = decode_from_table(long, ["Curso"], read_raw(spark, data_dir, "course_codes"))
     return named.groupBy("ano", "regiao", "Curso").agg(F.count(F.lit(1)).alias("linhas"), F.count_distinct("ID_DOCENTE").alias("docentes"))
+
+
+def teacher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teachers by the number of distinct classes they teach, per census year.
+
+    Two aggregations: distinct classes per (year, teacher) - spread by class, so a
+    teacher with very many rows does not load one task - then teachers per (year,
+    number of classes).
+    """
+    df = read_raw(spark, data_dir, "teacher_census")
+    per_teacher = df.groupBy("NU_ANO_CENSO", "ID_DOCENTE").agg(F.count_distinct("ID_TURMA").alias("turmas"))
+    return per_teacher.groupBy(F.col("NU_ANO_CENSO").alias("ano"), "turmas").agg(F.count(F.lit(1)).alias("docentes"))
