@@ -234,6 +234,8 @@ def publish_table(
     refuse_self_overwrite(df, path)
     qualified = lake.table_name(name)
     writer = spread_for_write(df, partition_by).write.format(lake.fmt).mode("overwrite").option("path", path)
+    if lake.fmt == "delta":
+        writer = writer.option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified)

@@ -46,6 +46,11 @@ def stream_folder(spark: SparkSession, folder: str, pattern: str, schema, files_
     return reader.parquet(folder)
 
 
+def _trigger(writer, every: str | None):
+    """``availableNow`` (process what is present, then stop) or a processing-time interval."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -55,12 +60,15 @@ def _run(query: StreamingQuery) -> None:
 # -- append-only bronze -----------------------------------------------------------------------
 
 
-def teacher_bronze_stream(stream: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append census rows to bronze with region and file year from ``source_file``, exactly once."""
+def teacher_bronze_stream(stream: DataFrame, bronze_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Append census rows to bronze with region and file year from ``source_file``, exactly once.
+
+    ``every``: ``None`` processes the input present now and stops; an interval such as
+    ``"5 minutes"`` keeps the query running. The same holds for the jobs below.
+    """
     out = stream.withColumn("regiao", file_region("source_file")).withColumn("ano_arquivo", file_year("source_file"))
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, every).start()
 
 
 # -- keyed registries -----------------------------------------------------------------------
@@ -91,7 +99,7 @@ def _latest_landing(rows: DataFrame) -> DataFrame:
     return latest.dropDuplicates(["member_id"])
 
 
-def landing_registry_stream(stream: DataFrame, registry_path: str, checkpoint: str) -> StreamingQuery:
+def landing_registry_stream(stream: DataFrame, registry_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep, per archive, the member rows of its latest landing, as listings stream in."""
     keyed = stream.select(*LANDING_COLUMNS, F.sha2(F.col("archive_path"), 256).alias("archive_key"))
 
@@ -99,7 +107,7 @@ def landing_registry_stream(stream: DataFrame, registry_path: str, checkpoint: s
         ensure_checkpoint_dir(batch.sparkSession)
         _merge_into(batch, registry_path, "archive_key", _latest_landing)
 
-    return keyed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return _trigger(keyed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), every).start()
 
 
 PAYLOAD_COLUMNS = ("url", "request_id", "fetched_at", "record_no", "V", "D1C", "D3N", "D4N", "D5N")
@@ -114,7 +122,9 @@ def _latest_payload(rows: DataFrame) -> DataFrame:
     return chosen.drop("__best").dropDuplicates(["request_id", "record_no"])
 
 
-def payload_records_stream(stream: DataFrame, records_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
+def payload_records_stream(
+    stream: DataFrame, records_path: str, quarantine_path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep, per url, the records of its latest accepted response; quarantine the rest."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -133,10 +143,10 @@ def payload_records_stream(stream: DataFrame, records_path: str, quarantine_path
         )
         _merge_into(records, records_path, "url_key", _latest_payload)
 
-    return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return _trigger(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), every).start()
 
 
-def fetch_health_stream(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def fetch_health_stream(stream: DataFrame, table_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Fetches per hour (aligned to the hour, by ``fetched_at``) and response status.
 
     Complete output mode: each micro-batch rewrites the whole (small) table of hourly
@@ -150,9 +160,8 @@ def fetch_health_stream(stream: DataFrame, table_path: str, checkpoint: str) ->
         ensure_checkpoint_dir(batch.sparkSession)
         write_table(batch.checkpoint(eager=True), table_path)
 
-    return out.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
+    writer = out.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
