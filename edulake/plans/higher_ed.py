@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.datasets import higher_ed as he
@@ -90,13 +90,9 @@ def higher_ed_body(ds: he.HigherEdDataset):
         if left:
             raise DataCheckError(f"string columns still null after filling: {[r.column_name for r in left]}")
 
-        # The gold row count is observed while the table is written (no extra pass); a
-        # resumed run that skips the write counts the stored table instead.
-        observed = Observation(f"{ds.job}_gold_rows")
-        gold_rows = decoded(aligned, ds).observe(observed, F.count(F.lit(1)).alias("rows"))
-        gold = ctx.publish(gold_rows, ds.gold_name, partition_by=list(ds.partition_by) or None)
-        after = gold.count() if ctx.written[-1].skipped else observed.get["rows"]
-        before = aligned.count()
+        gold = ctx.publish(decoded(aligned, ds), ds.gold_name, partition_by=list(ds.partition_by) or None)
+        # Both counts come from Parquet footers (no column is read).
+        before, after = aligned.count(), gold.count()
         spark = ctx.spark
         counts = spark.createDataFrame([(before, after, before == after)], "before_decoding long, after_decoding long, ok boolean")
         ctx.write_layer(counts, CHECKS, f"{ds.job}_row_counts")
