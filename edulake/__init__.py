@@ -13,6 +13,9 @@ Sub-packages:
 * ``sinks`` - layer tables and catalog publishing.
 * ``plans`` - the end-to-end jobs and the analysis queries built on them.
 * ``streaming`` - incremental versions of the ingestion jobs.
+* ``datasets`` - what each census dataset looks like: columns, renames, defaults.
+* ``lake`` - where layer tables live (``spark.edulake.root``) and the catalog database.
+* ``sql`` - loading the plain-SQL statements kept beside the queries.
 """
 
 __version__ = "0.1.0"
