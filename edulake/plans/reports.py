@@ -275,3 +275,21 @@ def teacher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_raw(spark, data_dir, "teacher_census")
     per_teacher = df.groupBy("NU_ANO_CENSO", "ID_DOCENTE").agg(F.count_distinct("ID_TURMA").alias("turmas"))
     return per_teacher.groupBy(F.col("NU_ANO_CENSO").alias("ano"), "turmas").agg(F.count(F.lit(1)).alias("docentes"))
+
+
+def student_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments per census year, sex and age band, decoded as in the student table.
+
+    Sex is decoded with the higher-education codebook (null reads 'Não consta'); the
+    band uses the published labels, and a missing or unreadable age forms its own
+    (null) band.
+    """
+    from edulake.functions.scalars import age_band, to_integer
+
+    df = read_raw(spark, data_dir, "student_records")
+    keyed = df.select(
+        file_year("source_file").alias("ano"),
+        decode(F.coalesce(F.col("TP_SEXO"), F.lit(SENTINEL)), cb.HIGHER_SEXO).alias("Sexo"),
+        age_band(to_integer("NU_IDADE")).alias("Grupo_de_Idade"),
+    )
+    return keyed.groupBy("ano", "Sexo", "Grupo_de_Idade").agg(F.count(F.lit(1)).alias("matriculas"))
