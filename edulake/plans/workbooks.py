@@ -195,3 +195,23 @@ def spending_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     region = spending_region(read_raw(spark, data_dir, "sheet_cells"))
     texts = region.select(F.explode(F.array(*[F.col(f"`{m}`") for m in SPENDING_MEASURES])).alias("raw"))
     return texts.filter(F.col("raw").isNotNull()).distinct().select("raw", round_measures(to_real("raw")).alias("value"))
+
+
+def index_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each network's change in observed index score from 2017 to 2019, per school level.
+
+    ``change`` and ``improved`` are null when either score is missing or not a number.
+    """
+    rows = index_region_numbers(read_raw(spark, data_dir, "sheet_cells"))
+    before, after = F.col("IDEB_2017"), F.col("IDEB_2019")
+    return rows.select(
+        "workbook",
+        "sheet",
+        "row_num",
+        level_of_sheet().alias("Nivel_Escolaridade"),
+        "Rede",
+        before.alias("ideb_2017"),
+        after.alias("ideb_2019"),
+        (after - before).alias("change"),
+        (after > before).alias("improved"),
+    )
