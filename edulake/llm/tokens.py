@@ -10,8 +10,10 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import regex
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -22,42 +24,57 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
+class _Numbers(dict):
+    """Numbers its keys as they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list = []
+
+    def __missing__(self, key) -> int:
+        self.new.append(key)
+        self[key] = number = len(self)
+        return number
+
+
 class TokenCache:
     """Tokens of many short strings, each distinct one encoded once while it is kept.
 
     ``encode`` takes a list of strings and returns their token ids; ``note`` gives a number to
-    keep beside each string (:attr:`notes`, by row). The cache starts anew
-    when it would hold more than ``limit`` strings and those of the current call.
+    keep beside each string (:attr:`notes`, by row). Once more than ``limit`` characters are
+    held, each string counted as ``OVERHEAD`` more, the next call starts with an empty cache.
     """
 
-    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], note: Callable[[object], int] = len, limit: int = 500_000):
+    OVERHEAD = 50
+
+    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], note: Callable[[object], int] = len, limit: int = 48_000_000):
         self._encode, self._note, self._limit = encode, note, limit
         self._clear()
 
     def _clear(self) -> None:
-        self._rows: dict = {}
+        self._numbers = _Numbers()
+        self._held = 0
         self._ids = np.zeros(0, dtype=np.uint32)
         self._sizes = np.zeros(0, dtype=np.int64)
         self.notes = np.zeros(0, dtype=np.int64)
 
     def _add(self, new: list) -> None:
+        self._held += sum(map(len, new)) + self.OVERHEAD * len(new)
         found = self._encode(new)
-        self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, found), dtype=np.int64, count=len(new))])
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(new))
+        self._sizes = np.concatenate([self._sizes, sizes])
         self.notes = np.concatenate([self.notes, np.fromiter(map(self._note, new), dtype=np.int64, count=len(new))])
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32)
-        self._ids = np.concatenate([self._ids, flat])
-        self._rows.update(zip(new, range(len(self._rows), len(self._sizes))))
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))])
         self._starts = np.cumsum(self._sizes) - self._sizes
 
     def rows(self, strings: list) -> np.ndarray:
         """A number for each string, equal for equal strings, valid until the next call."""
-        new = set(strings).difference(self._rows)
-        if new and len(self._rows) + len(new) > self._limit:
+        if self._held > self._limit:
             self._clear()
-            new = set(strings)
-        if new:
-            self._add(list(new))
-        return np.fromiter(map(self._rows.__getitem__, strings), dtype=np.int64, count=len(strings))
+        rows = np.fromiter(map(self._numbers.__getitem__, strings), dtype=np.int64, count=len(strings))
+        if self._numbers.new:
+            new, self._numbers.new = self._numbers.new, []
+            self._add(new)
+        return rows
 
     def tokens(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of the strings with these numbers, in order, and how many each has."""
@@ -88,3 +105,79 @@ def piece_cache(path: str) -> tuple[TokenCache, np.ndarray]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
     return TokenCache(lambda words: model.encode([w.decode() for w in words], num_threads=1), _letters), is_byte
+
+
+#: Before a space that follows other text, where the splitting rule of the byte vocabulary always cuts.
+_WORD_STARTS = re.compile(r"(?<=\S)(?= )")
+_SPACED_RUN = re.compile(r"\s ")
+#: The splitting rule that byte-level vocabularies of this kind are made with.
+_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def word_units(text: str) -> list[str | bytes]:
+    """``text`` cut where no token of the byte vocabulary crosses.
+
+    The first unit is bytes. The others are strings that follow a space, which they leave out.
+    """
+    if _SPACED_RUN.search(text):
+        first, *rest = _WORD_STARTS.split(text)
+        return [first.encode(), *(word[1:] for word in rest)]
+    units = text.split(" ")
+    units[0] = units[0].encode()
+    return units
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if it can be seen, else the next from 256 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(b) for b in seen} | {b: chr(256 + n) for n, b in enumerate(hidden)}
+
+
+class _ByteEncoder:
+    """Encodes units with a byte-level vocabulary.
+
+    The library splits and encodes a text much slower than its model encodes a word, so
+    ordinary units are split here. Units that may hold an added token go to the library whole.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._model._resize_cache(0)
+        self._letters = _byte_letters()
+        self._added = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+
+    def _ids(self, unit: str | bytes) -> list[int]:
+        text = unit.decode() if isinstance(unit, bytes) else " " + unit
+        if any(a in text for a in self._added):
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+        if (text if isinstance(unit, bytes) else unit).isalpha() and text.isascii():
+            return [t.id for t in self._model.tokenize(text.replace(" ", self._letters[32]))]
+        return [t.id for w in _SPLIT.findall(text) for t in self._model.tokenize(w.encode().decode("latin-1").translate(self._letters))]
+
+    def __call__(self, units: list[str | bytes]) -> list[list[int]]:
+        return list(map(self._ids, units))
+
+
+@lru_cache(maxsize=2)
+def byte_cache(path: str) -> TokenCache:
+    """A cache for a byte-level vocabulary that takes the units of :func:`word_units`.
+
+    Kept for the life of a Python worker.
+    """
+    return TokenCache(_ByteEncoder(path))
+
+
+def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts in order, and how many each text has.
+
+    They are those of the library's own encoding of each whole text, without added special tokens.
+    """
+    cache = byte_cache(path)
+    units = [word_units(t) if t else [] for t in texts]
+    ids, sizes = cache.tokens(cache.rows(list(chain.from_iterable(units))))
+    owner = np.repeat(np.arange(len(texts)), np.fromiter(map(len, units), dtype=np.int64, count=len(texts)))
+    return ids, np.bincount(owner, weights=sizes, minlength=len(texts)).astype(np.int64)
