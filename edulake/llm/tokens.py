@@ -150,13 +150,20 @@ class _ByteEncoder:
         self._letters = _byte_letters()
         self._added = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
 
+    def _word(self, word: str) -> list[int]:
+        """The ids of a word that the splitting rule leaves whole."""
+        return [t.id for t in self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))]
+
     def _ids(self, unit: str | bytes) -> list[int]:
+        if isinstance(unit, str):
+            if unit.isalpha():
+                return self._word(" " + unit)
+            if unit[-1:] in (",", ".") and unit[:-1].isalpha():
+                return self._ids(unit[:-1]) + self._word(unit[-1])
         text = unit.decode() if isinstance(unit, bytes) else " " + unit
         if any(a in text for a in self._added):
             return self._tokenizer.encode(text, add_special_tokens=False).ids
-        if (text if isinstance(unit, bytes) else unit).isalpha() and text.isascii():
-            return [t.id for t in self._model.tokenize(text.replace(" ", self._letters[32]))]
-        return [t.id for w in _SPLIT.findall(text) for t in self._model.tokenize(w.encode().decode("latin-1").translate(self._letters))]
+        return [i for word in _SPLIT.findall(text) for i in self._word(word)]
 
     def __call__(self, units: list[str | bytes]) -> list[list[int]]:
         return list(map(self._ids, units))
@@ -168,7 +175,7 @@ def byte_cache(path: str) -> TokenCache:
 
     Kept for the life of a Python worker.
     """
-    return TokenCache(_ByteEncoder(path))
+    return TokenCache(_ByteEncoder(path), limit=96_000_000)
 
 
 def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
