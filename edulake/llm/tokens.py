@@ -46,7 +46,7 @@ class TokenCache:
 
     OVERHEAD = 50
 
-    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], note: Callable[[object], int] = len, limit: int = 48_000_000):
+    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], note: Callable[[object], int] = len, limit: int = 36_000_000):
         self._encode, self._note, self._limit = encode, note, limit
         self._clear()
 
@@ -93,13 +93,22 @@ def _letters(word: bytes) -> int:
     return -1 if _DIGITS.search(word) else len(word.translate(None, _MARKS).decode())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def _kept(make: Callable[[str], object], path: str) -> object:
+    """What ``make`` builds from a vocabulary file. A Python worker keeps only the last one, as
+    caches are large and it may run jobs with other vocabularies later."""
+    return make(path)
+
+
 def piece_cache(path: str) -> tuple[TokenCache, np.ndarray]:
     """A cache for a vocabulary with byte fallback, and whether each of its ids is a byte.
 
-    It takes UTF-8 words and notes the letters of each, or -1 for a word with digits. It is
-    kept for the life of a Python worker.
+    It takes UTF-8 words and notes the letters of each, or -1 for a word with digits.
     """
+    return _kept(_new_piece_cache, path)
+
+
+def _new_piece_cache(path: str) -> tuple[TokenCache, np.ndarray]:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -169,13 +178,13 @@ class _ByteEncoder:
         return list(map(self._ids, units))
 
 
-@lru_cache(maxsize=2)
 def byte_cache(path: str) -> TokenCache:
-    """A cache for a byte-level vocabulary that takes the units of :func:`word_units`.
+    """A cache for a byte-level vocabulary that takes the units of :func:`word_units`."""
+    return _kept(_new_byte_cache, path)
 
-    Kept for the life of a Python worker.
-    """
-    return TokenCache(_ByteEncoder(path), limit=96_000_000)
+
+def _new_byte_cache(path: str) -> TokenCache:
+    return TokenCache(_ByteEncoder(path), limit=64_000_000)
 
 
 def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
