@@ -20,10 +20,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Codebook tables at most this many rows are broadcast to every task; larger ones
-# fall back to a shuffle join.
-BROADCAST_CODEBOOK_ROWS = 100_000
-
 
 class CodebookError(ValueError):
     """A codebook table that cannot be used (for example, a code listed twice)."""
@@ -79,8 +75,8 @@ def decode_codes(df: DataFrame, codebooks: Mapping[str, Mapping[str, str]]) -> D
     return df.withColumns({name: decode(name, book) for name, book in codebooks.items()})
 
 
-def known_codes(codebook: DataFrame, code_col: str = "code", label_col: str = "label") -> tuple[DataFrame, int]:
-    """Validate a codebook table; return it as ``(code, label)`` with its row count.
+def known_codes(codebook: DataFrame, code_col: str = "code", label_col: str = "label") -> DataFrame:
+    """Validate a codebook table; return it as ``(code, label)``.
 
     A code listed twice would double rows in a join, so it is refused. The check is one
     small aggregation over the codebook.
@@ -89,7 +85,7 @@ def known_codes(codebook: DataFrame, code_col: str = "code", label_col: str = "l
     stats = book.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("code").alias("d"), F.count("code").alias("nn")).first()
     if stats["n"] != stats["d"] or stats["nn"] != stats["n"]:
         raise CodebookError(f"codebook has {stats['n']} rows but {stats['d']} distinct non-null codes")
-    return book, stats["n"]
+    return book
 
 
 def decode_from_table(
@@ -98,23 +94,18 @@ def decode_from_table(
     codebook: DataFrame,
     code_col: str = "code",
     label_col: str = "label",
-    broadcast_rows: int = BROADCAST_CODEBOOK_ROWS,
 ) -> DataFrame:
     """Decode ``columns`` of ``df`` with a ``(code, label)`` table.
 
     Each column is a left join on the exact code, then ``coalesce(label, code)``: an
     unknown code passes through and null stays null. The codebook is checked for
-    repeated codes first. When it has at most ``broadcast_rows`` rows it is broadcast,
-    so the large side is decoded where it lies, with no shuffle; otherwise the joins
-    shuffle both sides.
+    repeated codes first. Spark broadcasts it if its size in bytes allows that.
     """
-    book, rows = known_codes(codebook, code_col, label_col)
+    book = known_codes(codebook, code_col, label_col)
     out = df
     for i, name in enumerate(columns):
         code_alias, label_alias = f"__code_{i}", f"__label_{i}"
         side = book.select(F.col("code").alias(code_alias), F.col("label").alias(label_alias))
-        if rows <= broadcast_rows:
-            side = F.broadcast(side)
         out = (
             out.join(side, out[name] == side[code_alias], "left")
             .withColumn(name, F.coalesce(F.col(label_alias), F.col(name)))

@@ -122,8 +122,3 @@ def file_year(path: ColumnOrName) -> Column:
 def file_region(path: ColumnOrName) -> Column:
     """The region of a school-census shard path ``.../DOCENTES_<region>.CSV``."""
     return _matched(path, r"DOCENTES_([A-Za-z]+)\.CSV")
-
-
-def is_integer_text(c: ColumnOrName) -> Column:
-    """True when ``to_integer`` would read the text (range aside)."""
-    return _col(c).rlike(_INTEGER_TEXT)

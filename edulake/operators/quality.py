@@ -59,6 +59,12 @@ def reconcile_counts(parts: DataFrame, whole: DataFrame, by: str) -> DataFrame:
     return counts.withColumn("ok", F.col("expected") == F.col("actual")).orderBy(by)
 
 
+def row_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row. Hashing skips nulls, so their places are hashed too."""
+    values = [c for name in columns for c in (_q(name), _q(name).isNull())]
+    return F.xxhash64(F.lit("first"), *values), F.xxhash64(F.lit("second"), *values)
+
+
 def fingerprint(df: DataFrame) -> dict:
     """An order-independent fingerprint of a table as a bag of rows.
 
@@ -67,9 +73,7 @@ def fingerprint(df: DataFrame) -> dict:
     as bags with overwhelming probability; computing it is one aggregation pass, with
     no copy of either table.
     """
-    cols = [_q(c) for c in df.columns]
-    h1 = F.xxhash64(*cols) if cols else F.lit(0)
-    h2 = F.xxhash64(F.lit("second"), *cols) if cols else F.lit(0)
+    h1, h2 = row_hashes(df.columns)
     row = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(h1.cast("decimal(20,0)")), F.lit(0)).alias("h1"),

@@ -46,16 +46,18 @@ def features(records: DataFrame) -> DataFrame:
     vintage = file_year("source_file")
     entry = to_integer("NU_ANO_INGRESSO")
     census = to_integer("NU_ANO_CENSO")
-    enrolled = F.greatest(F.least(census - entry, F.lit(30)), F.lit(0))
+    enrolled = census - entry
+    # Logarithms keep absurd ages and years from outweighing all others.
+    flat = lambda value: F.coalesce(F.signum(value) * F.log1p(F.abs(value)), F.lit(0.0))
     out = aligned.select(
         vintage.alias("vintage"),
         "CO_ALUNO_CURSO",
         F.when(F.col("TP_SITUACAO").isNotNull(), (F.col("TP_SITUACAO") == LEFT_COURSE).cast("double")).alias("label"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("null")).alias(c) for c in CATEGORICAL if c != "age_band"],
         F.coalesce(age_band(age), F.lit("null")).alias("age_band"),
-        F.coalesce(F.least(F.greatest(age, F.lit(0)), F.lit(100)), F.lit(0)).cast("double").alias("age"),
+        flat(age).alias("age"),
         age.isNull().cast("double").alias("age_missing"),
-        F.coalesce(enrolled, F.lit(0)).cast("double").alias("years_enrolled"),
+        flat(enrolled).alias("years_enrolled"),
         enrolled.isNull().cast("double").alias("years_missing"),
     )
     return out

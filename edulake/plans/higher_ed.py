@@ -5,11 +5,10 @@ One job serves students and faculty; ``datasets.higher_ed`` holds what differs.
 Layers written (``<ds>`` is ``students`` or ``faculty``):
 
 * ``bronze/<ds>_raw`` - rows as read, partitioned by vintage (the year of the file);
-* ``bronze/<ds>_aligned`` - each vintage conformed to the current layout, written batch
-  by batch: a rerun replaces a vintage's partition instead of appending it again;
+* ``bronze/<ds>_aligned`` - each vintage conformed to the current layout, partitioned by vintage;
 * ``checks/<job>_null_profile`` - nulls per column before and after the ``'x'`` fill;
 * gold ``CensoSuperiorAlunos`` (partitioned by ``Ano``) or ``CensoSuperiorDocentes``;
-* ``checks/<job>_row_counts`` - rows before and after decoding, which must match.
+* ``checks/<job>_row_counts`` - input rows and rows after decoding, which must match.
 
 The vintage always comes from the source file, never from which columns are filled.
 """
@@ -82,7 +81,7 @@ def higher_ed_body(ds: he.HigherEdDataset):
         raw = inputs[ds.raw_table].withColumn("vintage", file_year("source_file"))
         bronze = ctx.write_layer(raw, BRONZE, f"{ds.name}_raw", partition_by=["vintage"])
         aligned = align(bronze, ds).withColumn("vintage", file_year("source_file"))
-        aligned = ctx.append_batches(aligned, BRONZE, f"{ds.name}_aligned", batch_col="vintage")
+        aligned = ctx.write_layer(aligned, BRONZE, f"{ds.name}_aligned", partition_by=["vintage"])
 
         profile = ctx.write_layer(null_profile_around_fill(aligned, ds), CHECKS, f"{ds.job}_null_profile")
         strings = [f.name for f in aligned.schema.fields if f.dataType.simpleString() == "string"]
@@ -92,7 +91,7 @@ def higher_ed_body(ds: he.HigherEdDataset):
 
         gold = ctx.publish(decoded(aligned, ds), ds.gold_name, partition_by=list(ds.partition_by) or None)
         # Both counts come from Parquet footers (no column is read).
-        before, after = aligned.count(), gold.count()
+        before, after = inputs[ds.raw_table].count(), gold.count()
         spark = ctx.spark
         counts = spark.createDataFrame([(before, after, before == after)], "before_decoding long, after_decoding long, ok boolean")
         ctx.write_layer(counts, CHECKS, f"{ds.job}_row_counts")

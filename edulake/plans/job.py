@@ -1,12 +1,13 @@
 """Running a job: its writes, its progress journal, and stopping and resuming.
 
 A job is a function ``body(ctx, inputs)`` that writes tables only through its
-``JobContext``. Every write is one Spark job that replaces a whole table (or a whole
-batch partition), so running a job twice leaves the same tables as running it once.
+``JobContext``. Every write is one Spark job that replaces a whole table, so running a job
+twice leaves the same tables as running it once. Later steps read the very version that this
+run wrote, so runs of a job at the same time don't mix.
 
 Progress is journalled under ``<lake>/_progress/<job>/<run id>/``: one marker per
 completed write and ``_complete`` at the end. A run started with ``resume=True`` picks
-up the latest unfinished run and skips the writes it already completed; because
+up the latest unfinished run and reads the tables it already completed; because
 later steps read earlier layers back from storage, a resumed run ends with the same
 tables as one clean run. ``stop_after`` ends a run right after the named write, which
 is how restarts are exercised.
@@ -48,7 +49,7 @@ class JobContext:
     resume: bool = False
     written: list[Written] = field(default_factory=list)
     run_id: str = ""
-    _done: set[str] = field(default_factory=set)
+    _done: dict[str, str] = field(default_factory=dict)  # marker -> folder written
 
     def __post_init__(self) -> None:
         self._journal = f"{self.lake.root.rstrip('/')}/_progress/{self.job}"
@@ -57,7 +58,7 @@ class JobContext:
                 names = layers.list_names(self.spark, f"{self._journal}/{run}")
                 if "_complete" not in names:
                     self.run_id = run
-                    self._done = {n[:-5] for n in names if n.endswith(".done")}
+                    self._done = {n[:-5]: layers.read_text(self.spark, f"{self._journal}/{run}/{n}") for n in names if n.endswith(".done")}
                 break
         if not self.run_id:
             self.run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -75,42 +76,29 @@ class JobContext:
         if self.stop_after is not None and written.name == self.stop_after:
             raise JobStopped(f"{self.job} stopped after {written.name}")
 
-    def _is_done(self, name: str) -> bool:
-        return self._marker(name) in self._done
-
     def complete(self) -> None:
         layers.write_text(self.spark, f"{self._journal}/{self.run_id}/_complete", "")
 
     # -- writes -------------------------------------------------------------------------
 
+    def _write(self, name: str, kind: str, write: Callable[[], str]) -> DataFrame:
+        path = self._done.get(self._marker(name))
+        skipped = path is not None
+        path = path or write()
+        self._after_write(Written(name, kind, path, skipped))
+        return layers.read_path(self.spark, path, self.lake.fmt)
+
     def write_layer(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Replace ``layer/name`` with ``df`` and return the stored table, read back."""
-        full = f"{layer}/{name}"
-        path = self.lake.path(layer, name)
-        skipped = self._is_done(full)
-        if not skipped:
-            layers.overwrite_layer(df, self.lake, layer, name, partition_by)
-        self._after_write(Written(full, "layer", path, skipped))
-        return layers.read_layer(self.spark, self.lake, layer, name)
-
-    def append_batches(self, df: DataFrame, layer: str, name: str, batch_col: str) -> DataFrame:
-        """Write ``df`` into ``layer/name`` batch by batch (``batch_col`` partitions)."""
-        full = f"{layer}/{name}"
-        path = self.lake.path(layer, name)
-        skipped = self._is_done(full)
-        if not skipped:
-            layers.append_layer(df, self.lake, layer, name, batch_col=batch_col)
-        self._after_write(Written(full, "layer", path, skipped))
-        return layers.read_layer(self.spark, self.lake, layer, name)
+        return self._write(f"{layer}/{name}", "layer", lambda: layers.overwrite_layer(df, self.lake, layer, name, partition_by))
 
     def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Write the gold table and register it in the catalog; return it read back by name."""
-        qualified = self.lake.table_name(name)
-        skipped = self._is_done(qualified)
-        if not skipped:
-            layers.publish_table(df, self.lake, name, partition_by=partition_by)
-        self._after_write(Written(qualified, "catalog", self.lake.path("gold", name), skipped))
-        return self.spark.table(qualified)
+        """Write the gold table, register it in the catalog and return it, read back."""
+        return self._write(self.lake.table_name(name), "catalog", lambda: layers.publish_table(df, self.lake, name, partition_by=partition_by))
+
+    def path_of(self, name: str) -> str:
+        """The folder that this run wrote ``name`` to."""
+        return next(w.path for w in self.written if w.name == name)
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from edulake.datasets import higher_ed as he
 from edulake.datasets import school
 from edulake.functions import codebooks as cb
-from edulake.functions.decode import BROADCAST_CODEBOOK_ROWS, decode, known_codes
-from edulake.functions.scalars import file_region, file_year, is_integer_text
+from edulake.functions.decode import decode, known_codes
+from edulake.functions.scalars import file_region, file_year, to_integer
 from edulake.operators.fill import SENTINEL
+from edulake.operators.quality import row_hashes
 from edulake.plans.higher_ed import align
 from edulake.sources.raw import read_raw
 
@@ -44,7 +45,7 @@ def _known_codes(spark: SparkSession, course_codes: DataFrame) -> DataFrame:
         rows += [(ds.name, he.CATEGORY_COLUMN, OLD, code) for code in he.CATEGORY_CODEBOOKS[cb.CATEGORY_OLD_VINTAGE]]
         rows += [(ds.name, he.CATEGORY_COLUMN, LATER, code) for code in he.CATEGORY_DEFAULT]
     literal = spark.createDataFrame(rows, "dataset string, column_name string, vintage_key string, code string")
-    book, _ = known_codes(course_codes)
+    book = known_codes(course_codes)
     courses = book.select(
         F.lit("teachers").alias("dataset"),
         F.explode(F.array(*[F.lit(c) for c in school.COURSE_INPUTS])).alias("column_name"),
@@ -82,16 +83,13 @@ def course_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course codes in teacher rows missing from the course codebook, with the likely intended code."""
     teachers = read_raw(spark, data_dir, "teacher_census").select("ID_DOCENTE", *school.COURSE_INPUTS)
     long = _unpivot_texts(teachers, ["ID_DOCENTE"], list(school.COURSE_INPUTS)).filter(F.col("code").isNotNull())
-    book, rows = known_codes(read_raw(spark, data_dir, "course_codes"))
-    small = rows <= BROADCAST_CODEBOOK_ROWS
-    codes = F.broadcast(book.select("code")) if small else book.select("code")
-    unknown = long.join(codes, "code", "left_anti")
+    book = known_codes(read_raw(spark, data_dir, "course_codes"))
+    unknown = long.join(book.select("code"), "code", "left_anti")
     counted = unknown.groupBy("column_name", "code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("ID_DOCENTE").alias("teachers")
     )
     cleaned = F.upper(F.regexp_replace(F.col("code"), r"^\s+|\s+$", ""))
     near = book.select(F.col("code").alias("near_code"))
-    near = F.broadcast(near) if small else near
     return counted.join(near, cleaned == F.col("near_code"), "left").select("column_name", "code", "rows", "teachers", "near_code")
 
 
@@ -99,13 +97,13 @@ def course_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_junk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age texts that do not read as numbers, per dataset, file and column, with row counts."""
+    """Age texts that give no 32-bit integer, per dataset, file and column, with row counts."""
     specs = {"teachers": ["NU_IDADE_REFERENCIA", "NU_IDADE"], "students": ["NU_IDADE"], "faculty": ["NU_IDADE"]}
     parts = []
     for dataset, cols in specs.items():
         df = read_raw(spark, data_dir, DATASET_TABLES[dataset]).select(F.lit(dataset).alias("dataset"), "source_file", *cols)
         long = df.unpivot(["dataset", "source_file"], cols, "column_name", "raw")
-        parts.append(long.filter(F.col("raw").isNotNull() & ~is_integer_text("raw")))
+        parts.append(long.filter(F.col("raw").isNotNull() & to_integer("raw").isNull()))
     junk = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return junk.groupBy("dataset", "source_file", "column_name", "raw").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -127,7 +125,9 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for dataset, table in DATASET_TABLES.items():
         df = read_raw(spark, data_dir, table)
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        # Rows are told apart by 128 bits of hash, so only these and the file name are shuffled.
+        one, two = row_hashes(df.columns)
+        per_row = df.select("source_file", one.alias("__one"), two.alias("__two")).groupBy("source_file", "__one", "__two").agg(F.count(F.lit(1)).alias("__n"))
         per_file = per_row.groupBy("source_file").agg(F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(per_file.select(F.lit(dataset).alias("dataset"), "source_file", "rows", "distinct_rows",
                                      (F.col("rows") - F.col("distinct_rows")).alias("repeated")))

@@ -3,6 +3,7 @@
 For one table code the job writes:
 
 * ``bronze/survey_<code>_records`` - every record of every accepted response, all fetches;
+* ``bronze/survey_<code>_responses`` - every response without its body, and why it was rejected, if it was;
 * ``quarantine/survey_<code>_payloads`` - rejected responses with the reason;
 * ``silver/survey_<code>`` - the records of each url's latest accepted fetch, typed:
   ``Ano`` (1 January of the year), ``Unidade`` (territorial unit code), two dimensions
@@ -18,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +28,7 @@ from edulake.functions.scalars import scale_units, to_real, year_to_date
 from edulake.lake import BRONZE, QUARANTINE, SILVER, default_lake
 from edulake.operators.shape import drop_missing, sort_rows
 from edulake.plans.job import JobContext, JobSpec, run_job
+from edulake.sinks.layers import overwrite_layer, read_path
 from edulake.sources import payloads as pl
 from edulake.sources.raw import read_raw
 
@@ -67,9 +68,9 @@ EARLY_ATTENDANCE = SurveyTable(
 SURVEY_TABLES = (POPULATION, ILLITERACY, YEARS_OF_STUDY, EARLY_ATTENDANCE)
 
 
-def survey_silver(records: DataFrame, spec: SurveyTable) -> DataFrame:
+def survey_silver(records: DataFrame, responses: DataFrame, spec: SurveyTable) -> DataFrame:
     """Typed rows from the latest fetch of each url; raw ``D5N`` is kept for ordering."""
-    latest = pl.latest_records(records)
+    latest = pl.latest_records(records, responses)
     value = scale_units("V") if spec.value == "thousands" else to_real("V")
     dims = {}
     for out, src in spec.dims:
@@ -87,15 +88,11 @@ def survey_silver(records: DataFrame, spec: SurveyTable) -> DataFrame:
 def survey_body(spec: SurveyTable):
     def body(ctx: JobContext, inputs: Mapping[str, DataFrame]) -> DataFrame:
         payloads = inputs["survey_payloads"].filter(F.col("table_code") == spec.table_code)
-        # Bodies are parsed once: the classified responses feed both the records and the
-        # quarantine, and are kept (memory, then disk) only while those two are written.
-        flagged = pl.with_acceptance(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            records = ctx.write_layer(pl.records_of(flagged), BRONZE, f"survey_{spec.table_code}_records")
-            ctx.write_layer(pl.rejected_of(flagged), QUARANTINE, f"survey_{spec.table_code}_payloads")
-        finally:
-            flagged.unpersist()
-        silver = ctx.write_layer(survey_silver(records, spec), SILVER, f"survey_{spec.table_code}")
+        responses = ctx.write_layer(pl.classified(payloads), BRONZE, f"survey_{spec.table_code}_responses")
+        records = ctx.write_layer(pl.payload_records(payloads), BRONZE, f"survey_{spec.table_code}_records")
+        rejected = responses.filter("reason is not null").select("request_id", "url", "http_status", "reason")
+        ctx.write_layer(rejected, QUARANTINE, f"survey_{spec.table_code}_payloads")
+        silver = ctx.write_layer(survey_silver(records, responses, spec), SILVER, f"survey_{spec.table_code}")
         return ctx.publish(silver.select(*spec.columns), spec.gold_name)
 
     return body
@@ -105,19 +102,15 @@ def survey_job(spec: SurveyTable) -> JobSpec:
     return JobSpec(spec.job, ("survey_payloads",), survey_body(spec), spec.gold_name)
 
 
-def _sorted_result(spark: SparkSession, spec: SurveyTable, lake) -> DataFrame:
-    """The published rows in the table's order (the attendance table sorts by raw answer)."""
-    from edulake.sinks.layers import read_layer
+def run_survey(spark: SparkSession, data_dir: str, spec: SurveyTable) -> DataFrame:
+    """Run the job; the published rows in the table's order (the attendance table sorts by raw answer).
 
-    silver = read_layer(spark, lake, SILVER, f"survey_{spec.table_code}")
+    The other columns come last in the order, so that equal keys spread over several tasks.
+    """
+    _, ctx = run_job(spark, survey_job(spec), {"survey_payloads": read_raw(spark, data_dir, "survey_payloads")}, default_lake(spark))
+    silver = read_path(spark, ctx.path_of(f"{SILVER}/survey_{spec.table_code}"), ctx.lake.fmt)
     keys = ["D5N_raw" if k == "D5N" else k for k in spec.sort]
-    return sort_rows(silver, keys).select(*spec.columns)
-
-
-def run_survey(spark: SparkSession, data_dir: str, spec: SurveyTable) -> DataFrame:
-    lake = default_lake(spark)
-    run_job(spark, survey_job(spec), {"survey_payloads": read_raw(spark, data_dir, "survey_payloads")}, lake)
-    return _sorted_result(spark, spec, lake)
+    return sort_rows(silver, [*keys, *(c for c in spec.columns if c not in keys)]).select(*spec.columns)
 
 
 def survey_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +138,16 @@ def survey_early_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_records_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every accepted statistical-API response, all fetches kept."""
-    return pl.payload_records(read_raw(spark, data_dir, "survey_payloads"))
+    lake = default_lake(spark)
+    records = pl.payload_records(read_raw(spark, data_dir, "survey_payloads"))
+    return read_path(spark, overwrite_layer(records, lake, BRONZE, "survey_records"), lake.fmt)
 
 
 def survey_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses that cannot be used, with the reason: status, empty or unparsable."""
-    return pl.quarantine(read_raw(spark, data_dir, "survey_payloads"))
+    lake = default_lake(spark)
+    rejected = pl.quarantine(read_raw(spark, data_dir, "survey_payloads"))
+    return read_path(spark, overwrite_layer(rejected, lake, QUARANTINE, "survey_payloads"), lake.fmt)
 
 
 def survey_latest_payload(spark: SparkSession, data_dir: str) -> DataFrame:

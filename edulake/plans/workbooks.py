@@ -27,6 +27,7 @@ from edulake.functions.scalars import round_measures, to_real, year_to_timestamp
 from edulake.lake import BRONZE, SILVER, default_lake
 from edulake.operators.shape import rename_year_suffix, unpivot_years
 from edulake.plans.job import JobContext, JobSpec, run_job
+from edulake.sinks.layers import overwrite_layer, read_path
 from edulake.sources.raw import read_raw
 from edulake.sources.sheets import layout, read_sheet_region, workbooks_under
 
@@ -101,8 +102,10 @@ def quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_sheets_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three index sheets of every workbook, tagged with their school level and stacked."""
-    rows = index_region_numbers(read_raw(spark, data_dir, "sheet_cells"))
-    return tag_levels(rows)
+    lake = default_lake(spark)
+    regions = index_region_numbers(read_raw(spark, data_dir, "sheet_cells"))
+    regions = read_path(spark, overwrite_layer(regions, lake, BRONZE, "index_regions", partition_by=["sheet"]), lake.fmt)
+    return read_path(spark, overwrite_layer(tag_levels(regions), lake, SILVER, "index_sheets"), lake.fmt)
 
 
 def sheet_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,24 @@
   batch as a partition and replaces only that partition, so rerunning a batch never
   adds its rows twice.
 * ``read_layer`` scans a layer table by path.
-* ``publish_table`` writes the gold table once, at its gold-layer path, and registers it
-  in the catalog under its published name in the same call.
+* ``publish_table`` writes the gold table once, below its gold-layer path, and points its
+  published name in the catalog there.
 
-Every write also stores the table's schema beside the data (``_edulake_schema.json``;
-Spark skips files whose names start with ``_``). Reads use it, so partition values
-such as ``'000000'`` or ``'2017'`` come back with their written types instead of
-being re-inferred from folder names.
+A table is a folder of versions. Each replacement is written to a new version, and a schema
+file is stored in it once all its rows are there. Readers take the newest version that
+has one. So a reader that opened a table before it was replaced still finishes, and a write
+that stops halfway leaves the table as it was. Older versions are left to the retention
+rules of the storage.
 
-Parquet has no transaction log: an overwrite deletes the old files before the new ones
-are committed, so a reader during a write can see a partial table. Jobs therefore
-write each table in one Spark job, and a rerun of the job rewrites it whole.
+Reads use the stored schema, so partition values such as ``'000000'`` or ``'2017'`` come
+back with their written types instead of being re-inferred from folder names.
 """
 
 from __future__ import annotations
 
 import json
-import re
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,7 @@ from edulake.lake import GOLD, Lake
 from edulake.operators.shape import SchemaMismatchError
 
 SCHEMA_FILE = "_edulake_schema.json"
-
-
-class UnsafeOverwriteError(RuntimeError):
-    """An overwrite whose target the same plan reads from."""
+VERSION_PREFIX = "version-"
 
 
 # -- small files on the cluster file system ---------------------------------------------
@@ -84,16 +82,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    fs, p = _fs_path(spark, path)
-    return str(fs.makeQualified(p).toString())
-
-
-def _normalize(uri: str) -> str:
-    uri = re.sub(r"^file:/+", "/", uri)
-    return uri.rstrip("/")
-
-
 # -- schema sidecar -----------------------------------------------------------------------
 
 
@@ -112,55 +100,44 @@ def stored_schema(spark: SparkSession, path: str) -> tuple[T.StructType, list[st
     return T.StructType.fromJson(payload["schema"]), payload.get("partition_by", [])
 
 
-# -- writes -------------------------------------------------------------------------------
+# -- versions -----------------------------------------------------------------------------
 
 
-def spread_for_write(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
-    """Give a partitioned write at least one task per core.
+def new_version(path: str) -> str:
+    """A folder for the next version of the table at ``path``."""
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    A partitioned write sorts each task's rows by the partition columns and opens one
-    file per partition value. A small input can arrive as very few splits (one per
-    Parquet row group), which would leave most cores idle during that work, so such a
-    frame is spread round-robin first. Large inputs already have many splits and pass
-    through unchanged, as do unpartitioned writes.
-    """
-    if not partition_by:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of the table at ``path``, if any."""
+    for name in sorted(list_names(spark, path), reverse=True):
+        if name.startswith(VERSION_PREFIX) and path_exists(spark, f"{path.rstrip('/')}/{name}/{SCHEMA_FILE}"):
+            return f"{path.rstrip('/')}/{name}"
+    return None
 
 
-def refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    """Refuse to overwrite ``path`` when ``df`` reads any file below it.
+# -- writes -------------------------------------------------------------------------------
 
-    Parquet overwrite deletes the target first, which would destroy the very input the
-    plan still has to read. The check runs before anything is deleted.
-    """
-    target = _normalize(_qualified(df.sparkSession, path))
-    for f in df.inputFiles():
-        source = _normalize(f)
-        if source == target or source.startswith(target + "/"):
-            raise UnsafeOverwriteError(f"refusing to overwrite {path}: the plan reads {f}")
 
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> str:
+    """Replace the table at ``path`` with ``df`` in one Spark job; returns the new version's folder.
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (one Spark job) and store its schema."""
-    refuse_self_overwrite(df, path)
-    writer = spread_for_write(df, partition_by).write.format(fmt).mode("overwrite")
+    ``df`` may read the table that it replaces.
+    """
+    version = new_version(path)
+    writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    store_schema(df, path, partition_by)
+    writer.save(version)
+    store_schema(df, version, partition_by)
+    return version
 
 
 def overwrite_layer(
     df: DataFrame, lake: Lake, layer: str, name: str, partition_by: Sequence[str] | None = None
 ) -> str:
-    """Replace layer table ``layer/name``; returns its path."""
-    path = lake.path(layer, name)
-    write_table(df, path, lake.fmt, partition_by)
-    return path
+    """Replace layer table ``layer/name``; returns the new version's folder."""
+    return write_table(df, lake.path(layer, name), lake.fmt, partition_by)
 
 
 def _same_columns(expected: T.StructType, actual: T.StructType) -> bool:
@@ -176,7 +153,8 @@ def append_layer(df: DataFrame, lake: Lake, layer: str, name: str, batch_col: st
     so writing a batch again replaces it instead of adding its rows twice.
     """
     spark = df.sparkSession
-    path = lake.path(layer, name)
+    table = lake.path(layer, name)
+    path = current_version(spark, table) or new_version(table)
     partition_by = [batch_col] if batch_col else []
     stored = stored_schema(spark, path)
     if stored is not None:
@@ -186,8 +164,7 @@ def append_layer(df: DataFrame, lake: Lake, layer: str, name: str, batch_col: st
                 f"append to {path} refused: table has {schema.simpleString()} partitioned by {stored_parts}, "
                 f"rows have {df.schema.simpleString()} partitioned by {partition_by}"
             )
-    refuse_self_overwrite(df, path)
-    writer = spread_for_write(df, partition_by).write.format(lake.fmt)
+    writer = df.write.format(lake.fmt)
     if batch_col:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
     else:
@@ -202,7 +179,8 @@ def append_layer(df: DataFrame, lake: Lake, layer: str, name: str, batch_col: st
 
 
 def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan a table folder, with its stored schema when there is one, columns in written order."""
+    """Scan a table, or one version of it, with its stored schema, columns in written order."""
+    path = current_version(spark, path) or path
     stored = stored_schema(spark, path)
     if stored is None:
         return spark.read.format(fmt).load(path)
@@ -223,24 +201,23 @@ def publish_table(
 ) -> str:
     """Write ``df`` as gold table ``name`` and register it in the catalog under ``name``.
 
-    One write: the catalog table's location is the gold-layer path. Any earlier table of
-    that name is replaced, data and schema alike (never merged). Returns the qualified
-    catalog name.
+    One write; the catalog table's location is the new version, whose folder is returned. Any
+    earlier table of that name is replaced, data and schema alike (never merged), and only
+    once all rows are written.
     """
     spark = df.sparkSession
+    version = write_table(df, lake.path(layer, name), lake.fmt, partition_by)
     if lake.database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{lake.database}`")
-    path = lake.path(layer, name)
-    refuse_self_overwrite(df, path)
-    qualified = lake.table_name(name)
-    writer = spread_for_write(df, partition_by).write.format(lake.fmt).mode("overwrite").option("path", path)
-    if lake.fmt == "delta":
-        writer = writer.option("overwriteSchema", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified)
-    store_schema(df, path, partition_by)
-    return qualified
+    table = lake.table_name(name)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    described = "" if lake.fmt == "delta" else f"({columns})"  # Delta keeps its own schema
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} {described} USING {lake.fmt} {parts if described else ''} LOCATION '{version}'")
+    if parts and described:
+        spark.catalog.recoverPartitions(table)
+    return version
 
 
 def publish_partitioned(df: DataFrame, lake: Lake, name: str, by: Sequence[str]) -> str:

@@ -15,13 +15,18 @@ from pyspark.sql import types as T
 RECORD_FIELDS = ("NC", "NN", "MC", "MN", "V", "D1C", "D1N", "D2C", "D2N", "D3C", "D3N", "D4C", "D4N", "D5C", "D5N")
 RECORD_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS]))
 
+#: A body is parsed as the only field of the only element of an array. Text after the end of
+#: the body's own array then breaks the JSON around it, where alone it would be ignored.
+_WRAPPED = T.ArrayType(T.StructType([T.StructField("body", RECORD_SCHEMA)]))
+
 ACCEPTED_STATUS = 200
 
 
 def parsed_records(body: Column | str = "body") -> Column:
     """The body parsed as an array of records, or null when it does not parse."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, RECORD_SCHEMA)
+    parsed = F.from_json(F.concat(F.lit('[{"body":'), b, F.lit("}]")), _WRAPPED)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["body"])
 
 
 def is_array_of_objects(body: Column, parsed: Column) -> Column:
@@ -101,14 +106,17 @@ def latest_by_url(payloads: DataFrame) -> DataFrame:
     )
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """Keep the records of each url's latest fetch among the (accepted) ``records``.
+def classified(payloads: DataFrame) -> DataFrame:
+    """Every response without its body; ``reason`` is null when it is accepted."""
+    return with_acceptance(payloads).select("request_id", "url", "fetched_at", "http_status", "reason")
+
 
-    The choice is one aggregation over ``(url, fetched_at, request_id)``; the records
-    are then kept with a semi-join on ``request_id``, which spreads by fetch rather than
-    by url, so a url with many fetches does not overload one task.
+def latest_records(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """The records of each url's latest accepted response, of which there may be none.
+
+    ``responses`` are classified (see ``classified``). The choice is one aggregation over
+    them; the records are then kept with a semi-join on ``request_id``, which spreads by fetch
+    rather than by url, so a url with many fetches does not overload one task.
     """
-    chosen = records.groupBy("url").agg(F.max(F.struct("fetched_at", "request_id")).alias("best")).select(
-        F.col("best.request_id").alias("request_id")
-    )
-    return records.join(chosen, "request_id", "left_semi")
+    latest = responses.filter("reason is null").groupBy("url").agg(F.max(F.struct("fetched_at", "request_id")).alias("best"))
+    return records.join(latest.select("best.request_id"), "request_id", "left_semi")

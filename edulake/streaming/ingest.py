@@ -125,7 +125,10 @@ def _latest_payload(rows: DataFrame) -> DataFrame:
 def payload_records_stream(
     stream: DataFrame, records_path: str, quarantine_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep, per url, the records of its latest accepted response; quarantine the rest."""
+    """Keep, per url, the records of its latest accepted response; quarantine the rest.
+
+    A response without records is kept as one row with a null ``record_no``.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -136,7 +139,7 @@ def payload_records_stream(
         (rejected.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").save(quarantine_path))
         accepted = flagged.filter(F.col("accepted"))
-        records = accepted.select("url", "request_id", "fetched_at", F.posexplode("records").alias("record_no", "r")).select(
+        records = accepted.select("url", "request_id", "fetched_at", F.posexplode_outer("records").alias("record_no", "r")).select(
             "url", "request_id", "fetched_at", F.col("record_no").cast("int").alias("record_no"),
             *[F.col(f"r.{f}").alias(f) for f in ("V", "D1C", "D3N", "D4N", "D5N")],
             F.sha2(F.col("url"), 256).alias("url_key"),

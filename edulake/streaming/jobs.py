@@ -54,7 +54,7 @@ def payload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root, ckpt = _places(spark, "payload_stream")
     stream = _stream(spark, data_dir, "survey_payloads")
     ingest.run_to_end(ingest.payload_records_stream(stream, f"{root}/records", f"{root}/quarantine", ckpt))
-    return read_path(spark, f"{root}/records").select(*ingest.PAYLOAD_COLUMNS)
+    return read_path(spark, f"{root}/records").filter("record_no is not null").select(*ingest.PAYLOAD_COLUMNS)
 
 
 def fetch_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from edulake.datasets import higher_ed as he
 from edulake.lake import Lake, scratch_lake
 from edulake.operators.quality import fingerprint
+from edulake.plans.higher_ed import higher_ed_job
 from edulake.plans.job import JobStopped, run_job
 from edulake.plans.school_teachers import SCHOOL_TEACHERS
 from edulake.sinks.layers import read_path
@@ -39,3 +41,12 @@ def test_a_finished_run_is_not_resumed(spark, sf0001):
     run_job(spark, SCHOOL_TEACHERS, inputs, lake)
     _, again = run_job(spark, SCHOOL_TEACHERS, inputs, lake, resume=True)
     assert not any(w.skipped for w in again.written)
+
+
+def test_rerun_on_fewer_files_keeps_no_rows_of_the_others(spark, sf0001):
+    lake = Lake(root=scratch_lake(spark, "withdrawn").root, database="withdrawn_files")
+    records = spark.read.parquet(f"{sf0001}/faculty_records.parquet")
+    last = records.filter("source_file like '%2019%'")
+    run_job(spark, higher_ed_job(he.FACULTY), {"faculty_records": records}, lake)
+    gold, _ = run_job(spark, higher_ed_job(he.FACULTY), {"faculty_records": last}, lake)
+    assert 0 < gold.count() == last.count() < records.count()

@@ -26,7 +26,8 @@ def _gold_transforms(spark, data):
     yield "quality_index", workbooks.index_long(workbooks.tag_levels(workbooks.index_region_numbers(cells)))
     yield "education_spending", workbooks.spending_gold(workbooks.spending_region(cells))
     for spec in survey.SURVEY_TABLES:
-        yield spec.job, survey.survey_silver(pl.payload_records(payloads.filter(f"table_code = {spec.table_code}")), spec)
+        ours = payloads.filter(f"table_code = {spec.table_code}")
+        yield spec.job, survey.survey_silver(pl.payload_records(ours), pl.classified(ours), spec)
 
 
 def test_gold_transforms_run_without_python(spark, sf0001):

@@ -26,3 +26,9 @@ def test_reconcile_flags_a_missing_part(spark):
     whole = spark.createDataFrame([(2017,), (2018,)], "y int")
     got = {r.y: (r.expected, r.actual, r.ok) for r in reconcile_counts(parts, whole, "y").collect()}
     assert got == {2017: (2, 1, False), 2018: (1, 1, True)}
+
+
+def test_fingerprint_notices_a_value_in_another_column(spark):
+    of = lambda a, b: fingerprint(spark.createDataFrame([(a, b)], "a string, b string"))
+    assert of(None, "x") != of("x", None)
+    assert of("x", None) == of("x", None)

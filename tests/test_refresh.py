@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,6 +20,17 @@ def test_refresh_reports_every_gold_table(spark, sf0001):
     assert all(r.ok and r.row_count == spark.table(f"refresh_check.{name}").count() for name, r in rows.items())
 
 
+def test_a_failing_job_is_reported_and_logged(spark, sf0001, monkeypatch, caplog):
+    def fail(ctx, inputs):
+        raise ValueError("no such sheet")
+
+    monkeypatch.setattr(refresh, "GOLD_JOBS", (replace(refresh.QUALITY_INDEX, body=fail), refresh.EDUCATION_SPENDING))
+    lake = Lake(root=scratch_lake(spark, "failing").root, database="failing_check")
+    rows = {r.table_name: (r.row_count, r.ok) for r in refresh.refresh_all_gold(spark, sf0001, lake).collect()}
+    assert rows["IDEB"] == (None, False) and rows["Investimentos"][1]
+    assert "no such sheet" in caplog.text
+
+
 def test_rerun_changes_no_table(spark, sf0001):
     lake = Lake(root=scratch_lake(spark, "rerun").root, database="rerun_check")
     rows = refresh.rerun_idempotence(spark, sf0001, lake).collect()

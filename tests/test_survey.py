@@ -33,10 +33,15 @@ def test_acceptance_reasons(spark):
         (6, 6407, "u3", 200, '[{"V":"1"}, 3]'),
         (7, 6407, "u4", 200, None),
         (8, 6407, "u4", 200, "[]"),
+        (9, 6407, "u5", 200, '[{"V":"1"}] lixo'),
+        (10, 6407, "u5", 200, '[{"V":"1"}]]'),
+        (11, 6407, "u5", 200, '[{"V":"1"}]}'),
+        (12, 6407, "u5", 200, '[{"V":"1"}]},{"body":[]'),
+        (13, 6407, "u5", 200, ' [{"V":"1", "other":{"x":[1]}}, {}] '),
     ]
     df = spark.createDataFrame(rows, "request_id long, table_code int, url string, http_status int, body string")
     got = {r.request_id: r.reason for r in pl.quarantine(df).collect()}
-    assert got == {2: "status", 3: "empty", 4: "unparsable", 5: "unparsable", 6: "unparsable", 7: "empty"}
+    assert got == {2: "status", 3: "empty", 4: "unparsable", 5: "unparsable", 6: "unparsable", 7: "empty", **dict.fromkeys((9, 10, 11, 12), "unparsable")}
 
 
 def test_latest_fetch_ignores_later_failures(spark):
@@ -53,6 +58,18 @@ def test_latest_fetch_ignores_later_failures(spark):
     assert (row.fetches, row.accepted, row.request_id) == (3, 2, 3)
 
 
+def test_newer_empty_response_replaces_older_records(spark):
+    import datetime as dt
+
+    # Made-up responses for the test: a url's latest accepted answer has no records any more.
+    t = dt.datetime(2020, 3, 1)
+    record = '[{"V":"1","D3N":"2018","D1C":"1","D4N":"Total","D5N":"Total"}]'
+    rows = [(1, 6407, "u", t, 200, record), (2, 6407, "u", t + dt.timedelta(days=1), 200, "[]"), (3, 6407, "v", t, 200, record)]
+    df = spark.createDataFrame(rows, "request_id long, table_code int, url string, fetched_at timestamp_ntz, http_status int, body string")
+    kept = pl.latest_records(pl.payload_records(df), pl.classified(df))
+    assert [r.request_id for r in kept.collect()] == [3]
+
+
 def test_label_record_and_placeholders_drop_out(spark):
     # Made-up response: a label record, a placeholder, a comma decimal and two values.
     body = (
@@ -66,6 +83,6 @@ def test_label_record_and_placeholders_drop_out(spark):
 
     df = spark.createDataFrame([(1, 6407, "u", dt.datetime(2020, 1, 1), 200, body)],
                                "request_id long, table_code int, url string, fetched_at timestamp_ntz, http_status int, body string")
-    silver = survey.survey_silver(pl.payload_records(df), survey.POPULATION)
+    silver = survey.survey_silver(pl.payload_records(df), pl.classified(df), survey.POPULATION)
     assert sorted(r.Valor for r in silver.collect()) == [12000, 2147484000]
     assert silver.filter(F.col("Ano").isNull()).count() == 0
