@@ -37,25 +37,37 @@ def _fs(uri: str):
     return fs.LocalFileSystem(), os.path.abspath(uri)
 
 
-def _land(url: str, landing: str, path: str) -> int:
-    filesystem, root = _fs(landing)
-    target = f"{root.rstrip('/')}/{path.lstrip('/')}"
-    parent = target.rsplit("/", 1)[0]
+def store_stream(source, filesystem, target: str) -> int:
+    """Copy a stream to ``target`` through a temporary name; returns the bytes written.
+
+    If the copy fails, the temporary file is removed.
+    """
+    parent, name = target.rsplit("/", 1)
     filesystem.create_dir(parent, recursive=True)
-    temp = f"{parent}/.{target.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.part"
+    temp = f"{parent}/.{name}.{uuid.uuid4().hex}.part"
     written = 0
-    with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as response:
-        status = getattr(response, "status", None)
-        if status is not None and status >= 400:
-            raise OSError(f"HTTP status {status}")
-        with filesystem.open_output_stream(temp) as out:
-            while chunk := response.read(CHUNK):
+    with filesystem.open_output_stream(temp) as out:
+        try:
+            while chunk := source.read(CHUNK):
                 out.write(chunk)
                 written += len(chunk)
+        except BaseException:
+            out.close()
+            filesystem.delete_file(temp)
+            raise
     filesystem.move(temp, target)
     return written
 
 
+def _land(url: str, landing: str, path: str) -> int:
+    filesystem, root = _fs(landing)
+    with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as response:
+        status = getattr(response, "status", None)
+        if status is not None and status >= 400:
+            raise OSError(f"HTTP status {status}")
+        return store_stream(response, filesystem, f"{root.rstrip('/')}/{path.lstrip('/')}")
+
+
 def _fetch(landing: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
