@@ -1,16 +1,20 @@
 """Quality rules from simple counts and from how well a public vocabulary fits a text.
 
 A vocabulary spends few tokens per character on prose it was made from, and many on
-noise, on encodings gone wrong and on foreign scripts. Three measures follow, taken over
-the words without digits of the whole text, with a vocabulary that falls back to bytes:
+noise, on encodings gone wrong and on foreign scripts. Four measures follow, taken over
+all words of the text, with a vocabulary that falls back to bytes:
 
-* letters per token, so that tokens of mere marks lower it;
+* characters per token of the whole text, ASCII marks left out; dumps of keys, encoded data or
+  numbers have a low one, also with some prose around them;
+* word fit: the mean over the words of their characters per token. A key in a sentence hardly
+  lowers it, as it is one word, but tables and words of mere marks do;
 * byte share: the part of tokens that are single bytes;
 * entropy of the token distribution in bits, as a part of the most that this many tokens
   can have; repetitive text has a low one.
 
-Each language has its own bands (:data:`BANDS`). A text outside a band is rejected. Short
-texts vary more, so ``LENIENCE / sqrt(tokens)`` is added to their letters per token.
+Each language has its own bands (:data:`BANDS`). A text outside a band is rejected, and so is
+one without any letter. Short texts vary more, so ``LENIENCE / sqrt(tokens)`` is added to the
+first two measures.
 """
 
 from __future__ import annotations
@@ -30,19 +34,25 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
-#: Per language: least letters per token, greatest byte share, least token entropy. The last
-#: entry is for all other languages, whose scripts the vocabulary may hardly know.
+#: Per language: least characters per token, least word fit, greatest byte share, least token entropy. Other
+#: languages have the last entry, as the vocabulary may hardly know their scripts, or the one
+#: before it if at least ``ASCII_PERCENT`` of the text is ASCII.
 BANDS = {
-    "en": (1.93, 0.3, 0.25),
-    "de": (1.93, 0.3, 0.25),
-    "fr": (1.84, 0.3, 0.25),
-    "es": (1.80, 0.3, 0.25),
-    None: (0.3, 0.95, 0.15),
+    "en": (1.4, 1.93, 0.3, 0.25),
+    "de": (1.4, 1.93, 0.3, 0.25),
+    "fr": (1.4, 1.84, 0.3, 0.25),
+    "es": (1.4, 1.80, 0.3, 0.25),
+    "ascii": (1.4, 1.80, 0.3, 0.25),
+    None: (0.3, 0.3, 0.95, 0.15),
 }
+ASCII_PERCENT = 95
 LENIENCE = 3.0
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MEASURES = ("letters_per_token", "byte_share", "token_entropy")
+MEASURES = ("chars_per_token", "word_fit", "byte_share", "token_entropy")
+
+_ASCII = bytes(range(128))
+_NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
@@ -83,6 +93,10 @@ def _entropy(tokens: np.ndarray, texts: np.ndarray, n_texts: int) -> np.ndarray:
     return np.where(total > 1, bits / np.log2(np.maximum(total, 2)), 1.0)
 
 
+def _has_letters(text: bytes) -> bool:
+    return any(map(str.isalpha, text.translate(None, _NO_LETTERS).decode()))
+
+
 def text_counts(texts: list[bytes], vocabulary: str) -> dict[str, np.ndarray]:
     """The counts and measures of each UTF-8 text; ``vocabulary`` is the path of a model file."""
     n = len(texts)
@@ -101,25 +115,34 @@ def text_counts(texts: list[bytes], vocabulary: str) -> dict[str, np.ndarray]:
         "n_dup_lines": ints(len(x) - len(set(x)) for x in lines),
         "n_repeat_words": _repeated_words(rows, owner, n),
     }
-    prose = cache.notes[rows] >= 0
-    owner, rows = owner[prose], rows[prose]
-    letters = np.bincount(owner, weights=cache.notes[rows], minlength=n)
     tokens, per_word = cache.tokens(rows)
+    chars = cache.notes[rows]
+    total = np.bincount(owner, weights=chars, minlength=n)
+    fit = np.bincount(owner, weights=chars / np.maximum(per_word, 1), minlength=n)
     owner = np.repeat(owner, per_word)
     n_tokens = np.bincount(owner, minlength=n)
     return found | {
         "n_tokens": n_tokens,
-        "letters_per_token": letters / np.maximum(n_tokens, 1),
+        "chars_per_token": total / np.maximum(n_tokens, 1),
+        "word_fit": fit / np.maximum(sizes, 1),
         "byte_share": np.bincount(owner, weights=is_byte[tokens], minlength=n) / np.maximum(n_tokens, 1),
         "token_entropy": _entropy(tokens, owner, n),
+        "has_letters": np.fromiter(map(_has_letters, texts), dtype=bool, count=n),
     }
 
 
-def within_bands(found: dict[str, np.ndarray], languages: list[str | None]) -> np.ndarray:
-    """Whether each text's measures lie within the bands of its language."""
-    letters, byte_share, entropy = np.array([BANDS.get(x, BANDS[None]) for x in languages]).reshape(-1, 3).T
-    lenient = found["letters_per_token"] + LENIENCE / np.sqrt(np.maximum(found["n_tokens"], 1))
-    return (lenient >= letters) & (found["byte_share"] <= byte_share) & (found["token_entropy"] >= entropy)
+def _band(language: str | None, text: bytes) -> tuple[float, ...]:
+    if language in BANDS and language is not None:
+        return BANDS[language]
+    return BANDS["ascii" if 100 * len(text.translate(None, _ASCII)) <= (100 - ASCII_PERCENT) * len(text) else None]
+
+
+def within_bands(found: dict[str, np.ndarray], texts: list[bytes], languages: list[str | None]) -> np.ndarray:
+    """Whether each text has letters and measures within the bands of its language."""
+    chars, fit, byte_share, entropy = np.array(list(map(_band, languages, texts))).reshape(-1, 4).T
+    allowance = LENIENCE / np.sqrt(np.maximum(found["n_tokens"], 1))
+    fits = (found["chars_per_token"] + allowance >= chars) & (found["word_fit"] + allowance >= fit)
+    return found["has_letters"] & fits & (found["byte_share"] <= byte_share) & (found["token_entropy"] >= entropy)
 
 
 def quality(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -127,16 +150,17 @@ def quality(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
     Columns: ``doc_id``, ``text_hash``, :data:`COUNTS`, ``n_tokens``, :data:`MEASURES`,
     ``base_failed`` (too few words or too many repeated ones) and ``kept``. A null or empty
-    text has no words and fails. A null or unknown ``lang`` uses the widest bands.
+    text has no words and fails. A null or unknown ``lang`` uses the bands for other languages.
     """
     names = (*COUNTS, "n_tokens", *MEASURES)
     schema = ", ".join(["doc_id long", "text_hash long", *(f"{c} {'double' if c in MEASURES else 'long'}" for c in names), "base_failed boolean", "kept boolean"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            found = text_counts(as_bytes(part["text"]), tokenizer_path(PIECE_BPE, tokenizer_dir))
+            texts = as_bytes(part["text"])
+            found = text_counts(texts, tokenizer_path(PIECE_BPE, tokenizer_dir))
             failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-            fits = within_bands(found, part["lang"].to_pylist())
+            fits = within_bands(found, texts, part["lang"].to_pylist())
             columns = [part["doc_id"], part["text_hash"], *(pa.array(found[c]) for c in names), pa.array(failed), pa.array(~failed & fits)]
             yield pa.record_batch(columns, names=[*("doc_id", "text_hash"), *names, "base_failed", "kept"])
 

@@ -85,12 +85,11 @@ class TokenCache:
         return self._ids[places], sizes
 
 
-_DIGITS = re.compile(b"[0-9]")
-_MARKS = bytes(c for c in range(128) if not chr(c).isalpha())
+_MARKS = bytes(c for c in range(128) if not chr(c).isalnum())
 
 
-def _letters(word: bytes) -> int:
-    return -1 if _DIGITS.search(word) else len(word.translate(None, _MARKS).decode())
+def _characters(word: bytes) -> int:
+    return len(word.translate(None, _MARKS).decode())
 
 
 @lru_cache(maxsize=1)
@@ -103,7 +102,7 @@ def _kept(make: Callable[[str], object], path: str) -> object:
 def piece_cache(path: str) -> tuple[TokenCache, np.ndarray]:
     """A cache for a vocabulary with byte fallback, and whether each of its ids is a byte.
 
-    It takes UTF-8 words and notes the letters of each, or -1 for a word with digits.
+    It takes UTF-8 words and notes the characters of each, ASCII marks left out.
     """
     return _kept(_new_piece_cache, path)
 
@@ -113,7 +112,7 @@ def _new_piece_cache(path: str) -> tuple[TokenCache, np.ndarray]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
-    return TokenCache(lambda words: model.encode([w.decode() for w in words], num_threads=1), _letters), is_byte
+    return TokenCache(lambda words: model.encode([w.decode() for w in words], num_threads=1), _characters), is_byte
 
 
 #: Before a space that follows other text, where the splitting rule of the byte vocabulary always cuts.

@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 from collections import Counter
@@ -47,11 +48,13 @@ def test_measures_follow_their_definition():
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_BPE))
     text = "The river was low, and the boats 42 lay on the mud. ᚠᚢ"
     found = quality_rules.text_counts([text.encode(), b"", b"7 8 9"], tokenizer_path(PIECE_BPE))
-    words = [w for w in text.split() if not re.search("[0-9]", w)]
+    words = text.split()
     tokens = [t for w in words for t in model.encode(w)]
     n = len(tokens)
-    assert found["n_tokens"].tolist() == [n, 0, 0]
-    assert found["letters_per_token"][0] == pytest.approx(sum(c.isalpha() for w in words for c in w) / n)
+    assert found["n_tokens"].tolist() == [n, 0, sum(len(model.encode(w)) for w in "789")]
+    assert found["has_letters"].tolist() == [True, False, False]
+    assert found["chars_per_token"][0] == pytest.approx(sum(map(str.isalnum, text)) / n)
+    assert found["word_fit"][0] == pytest.approx(sum(sum(map(str.isalnum, w)) / len(model.encode(w)) for w in words) / len(words))
     assert found["byte_share"][0] == pytest.approx(sum(model.is_byte(t) for t in tokens) / n)
     assert found["token_entropy"][0] == pytest.approx(-sum(c / n * log2(c / n) for c in Counter(tokens).values()) / log2(n))
 
@@ -68,6 +71,24 @@ def test_prose_stays_and_noise_goes(spark):
     assert quality_rules.quality(docs.limit(0)).count() == 0
 
 
+def test_dumps_go_and_prose_with_numbers_stays(spark):
+    """Dumps made up from seeded random numbers; the key in the prose is made up too."""
+    rng = random.Random(4)
+    prose = "When the rain had stopped on 12 May 1904, the children counted 37 ships in the harbour. "
+    dumps = [
+        " ".join(rng.randbytes(16).hex() for _ in range(40)),
+        " ".join(base64.b64encode(rng.randbytes(30)).decode() + "1" for _ in range(40)),
+        "\n".join(f"2024-01-{i:02} 12:{i}:07 {rng.randrange(10**6)}" for i in range(10, 30)),
+    ]
+    dumps.append(prose + dumps[0])
+    texts = [(t, lang) for t in dumps for lang in ("en", "es", None, "xx")] + [("٣٤ ٥٦ ٧٨ ٩١ ١٢ ٢٣ ٤٥ ٦٧ ٨٩ ١٣ ٣١", None)]
+    good = [(prose, "en"), (prose + "The key was " + rng.randbytes(20).hex(), "en"), (prose, None)]
+    docs = spark.createDataFrame([(i, *row, "x", "y") for i, row in enumerate(texts + good)], SCHEMA)
+    found = {r.doc_id: r for r in quality_rules.quality(docs).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [i for i, r in sorted(found.items()) if r.kept] == [len(texts) + i for i in range(len(good))]
+
+
 def test_cache_starts_anew_when_full():
     calls = []
     cache = TokenCache(lambda words: calls.append(len(words)) or [[len(w)] * len(w) for w in words], limit=4 * TokenCache.OVERHEAD + 7)
