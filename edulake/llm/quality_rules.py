@@ -13,8 +13,12 @@ all words of the text, with a vocabulary that falls back to bytes:
   can have; repetitive text has a low one.
 
 Each language has its own bands (:data:`BANDS`). A text outside a band is rejected, and so is
-one without any letter. Short texts vary more, so ``LENIENCE / sqrt(tokens)`` is added to the
-first two measures.
+one without any letter. The first two measures are means and vary more in short texts, so they
+may lie ``STANDARD_ERRORS`` below their bands. The standard errors follow from measured spreads.
+
+Bands and spreads come from the clean and low-quality rows in ``labels`` with an even
+``doc_id``, over 10,000 documents; rows with an odd one were kept for checking. The least word
+fit of a language is halfway between clean and low-quality texts of 100 words or more.
 """
 
 from __future__ import annotations
@@ -38,15 +42,21 @@ SYMBOLS = b"#*$%&|<>"
 #: languages have the last entry, as the vocabulary may hardly know their scripts, or the one
 #: before it if at least ``ASCII_PERCENT`` of the text is ASCII.
 BANDS = {
-    "en": (1.4, 1.93, 0.3, 0.25),
-    "de": (1.4, 1.93, 0.3, 0.25),
-    "fr": (1.4, 1.84, 0.3, 0.25),
-    "es": (1.4, 1.80, 0.3, 0.25),
-    "ascii": (1.4, 1.80, 0.3, 0.25),
+    "en": (1.4, 1.80, 0.3, 0.25),
+    "de": (1.4, 1.79, 0.3, 0.25),
+    "fr": (1.4, 1.58, 0.3, 0.25),
+    "es": (1.4, 1.55, 0.3, 0.25),
+    "ascii": (1.4, 1.55, 0.3, 0.25),
     None: (0.3, 0.3, 0.95, 0.15),
 }
 ASCII_PERCENT = 95
-LENIENCE = 3.0
+
+#: Standard deviation of a clean text's characters per token from the median of its language,
+#: times the root of its tokens.
+TOKEN_SPREAD = 1.08
+#: Standard deviation of the words of a clean text in their characters per token.
+WORD_SPREAD = 0.68
+STANDARD_ERRORS = 2
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "word_fit", "byte_share", "token_entropy")
@@ -140,8 +150,8 @@ def _band(language: str | None, text: bytes) -> tuple[float, ...]:
 def within_bands(found: dict[str, np.ndarray], texts: list[bytes], languages: list[str | None]) -> np.ndarray:
     """Whether each text has letters and measures within the bands of its language."""
     chars, fit, byte_share, entropy = np.array(list(map(_band, languages, texts))).reshape(-1, 4).T
-    allowance = LENIENCE / np.sqrt(np.maximum(found["n_tokens"], 1))
-    fits = (found["chars_per_token"] + allowance >= chars) & (found["word_fit"] + allowance >= fit)
+    allowed = lambda spread, n: STANDARD_ERRORS * spread / np.sqrt(np.maximum(found[n], 1))
+    fits = (found["chars_per_token"] + allowed(TOKEN_SPREAD, "n_tokens") >= chars) & (found["word_fit"] + allowed(WORD_SPREAD, "n_words") >= fit)
     return found["has_letters"] & fits & (found["byte_share"] <= byte_share) & (found["token_entropy"] >= entropy)
 
 

@@ -89,6 +89,13 @@ def test_dumps_go_and_prose_with_numbers_stays(spark):
     assert [i for i, r in sorted(found.items()) if r.kept] == [len(texts) + i for i in range(len(good))]
 
 
+def test_short_tables_go_and_short_prose_stays(spark):
+    table = "esar | orreen | erre | innd | ofasle | ofea | toen | toofto | atis | vend | isouhe | veatti | toanou | inlert | ndhaan | ntve"
+    prose = "The boats lay low in the mud, and nobody came to see them."
+    docs = spark.createDataFrame([(1, table, "en", "x", "y"), (2, prose, "en", "x", "y")], SCHEMA)
+    assert {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.quality(docs).collect()} == {1: (False, False), 2: (False, True)}
+
+
 def test_cache_starts_anew_when_full():
     calls = []
     cache = TokenCache(lambda words: calls.append(len(words)) or [[len(w)] * len(w) for w in words], limit=4 * TokenCache.OVERHEAD + 7)
