@@ -1,7 +1,9 @@
 """Licences named or quoted in documents, found by their sentences.
 
-Each sentence of a text is normalised (lower case, letters and digits, single spaces) and
-looked up among known licence sentences. The identifiers found, in order, are matched
+A text is normalised (lower case, letters and digits, single spaces), and known licence
+sentences are searched in it. One counts if it begins and ends where a sentence or a line does,
+so a notice on its own line is found beside lines without a full stop, and a sentence may also
+run over lines. The identifiers found, in order, are matched
 against rules: a rule is the sequence of sentences that makes a notice or a whole licence.
 Longer rules go first and use up their sentences, so the two-clause form of a licence is
 not also reported for a text with three clauses. Other text may stand in between.
@@ -90,19 +92,28 @@ RULES = {
     ("reserved",): "all rights reserved",
 }
 
-#: Marks before white space, list numbers, and blank lines end a sentence. A single line break does not.
+#: Marks before white space, list numbers, and blank lines end a sentence. A single line break may do so.
 _SENTENCE_END = r"[.:;!?]+(?=\s|$)|\n\s*\n"
+_END, _LINE = "\x01", "\x02"
 
 
 def normalised(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def _sentence_pattern() -> str:
+    """Finds any known sentence between two ends, the longest first; its words may stand on several lines."""
+    written = sorted(map(normalised, SENTENCES.values()), key=len, reverse=True)
+    return f"[{_END}{_LINE}] ?({'|'.join(w.replace(' ', f'[ {_LINE}]+') for w in written)})(?= ?[{_END}{_LINE}])"
+
+
 def known_sentences(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order."""
-    marked = F.regexp_replace(F.regexp_replace(F.lower(text), _SENTENCE_END, "\x01"), "[^a-z0-9\x01]+", " ")
+    ended = F.translate(F.regexp_replace(F.lower(text), _SENTENCE_END, _END), "\r\n", _LINE * 2)
+    marked = F.concat(F.lit(_END), F.regexp_replace(ended, f"[^a-z0-9{_END}{_LINE}]+", " "), F.lit(_END))
     known = F.create_map(*(F.lit(v) for name, sentence in SENTENCES.items() for v in (normalised(sentence), name)))
-    return F.filter(F.transform(F.split(marked, " ?\x01 ?"), lambda s: F.try_element_at(known, F.trim(s))), lambda name: name.isNotNull())
+    found = F.regexp_extract_all(marked, F.lit(_sentence_pattern()), F.lit(1))
+    return F.transform(found, lambda s: F.try_element_at(known, F.regexp_replace(s, f"[ {_LINE}]+", " ")))
 
 
 def matched_licences(sentences: Column) -> Column:

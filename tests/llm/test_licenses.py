@@ -28,6 +28,21 @@ def test_sentences_and_rules(spark):
     assert licenses.licences(docs.limit(0)).count() == 0
 
 
+def test_notices_on_their_own_lines(spark):
+    """Made-up lines without a full stop around notices."""
+    rows = {
+        1: ("Some words***\nLicensed under CC BY 4.0.\nMore words", ["CC-BY-4.0"]),
+        2: ("| a | b |\r\nReleased under the MIT License\r\nand then prose", ["MIT"]),
+        3: (f"Copyright 2020 Somebody\n# {S['apache-notice']};\n# {S['apache-comply'].replace('except ', 'except' + chr(10) + '# ')}.", ["Apache-2.0"]),
+        4: ("It is not\nlicensed under CC BY 4.0 but otherwise.", []),
+        5: ("All rights reserved\nAll rights reserved", ["all rights reserved"]),
+    }
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in rows.items()], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.licences(docs).collect()}
+    assert {i: r.licences for i, r in found.items()} == {i: want for i, (_, want) in rows.items()}
+    assert found[5].sentences == ["reserved", "reserved"]
+
+
 def test_every_rule_uses_known_sentences():
     assert {i for ids in licenses.RULES for i in ids} <= set(S)
     assert len({licenses.normalised(s) for s in S.values()}) == len(S)
