@@ -4,8 +4,9 @@ Texts are cut into units: lines, and the sentences in them. A unit is normalised
 case, single spaces) and hashed. Of all units with the same digest the earliest stays: the
 one in the smallest ``doc_id``, then the first in the text. The others are repeats.
 
-Short sentences repeat by chance. So a run of neighbouring repeats is removed only if it
-has at least ``MIN_WORDS`` words in all. The spans removed are kept as places in the
+A line that repeats an earlier line is removed whatever its length. Short sentences inside
+lines repeat by chance, so a run of neighbouring ones is removed only if it has at least
+``MIN_WORDS`` words in all. The spans removed are kept as places in the
 original text.
 """
 
@@ -29,8 +30,25 @@ MIN_WORDS = 10
 _UNIT = re.compile(r"[^\n.!?]+[.!?]*\s*|[.!?]+\s*|\s+")
 
 
-def _hashed(unit: str) -> bytes:
-    return xxhash.xxh3_128_digest(" ".join(unit.lower().split()))
+#: Seeds of the digests, so that lines are compared with lines only.
+_SENTENCE, _LINE = 0, 1
+
+
+def _hashed(unit: str, kind: int) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(unit.lower().split()), kind)
+
+
+def _lines(sentences: list[str]) -> list[tuple[int, int]]:
+    """The first sentence of each line and the one after its last."""
+    ends = [n for n, s in enumerate(sentences, 1) if "\n" in s or n == len(sentences)]
+    return list(zip([0, *ends], ends))
+
+
+def _digests(text: str) -> tuple[list[bytes], list[int]]:
+    """Digests and numbers of a text's units: its sentences, and after them its lines. Blank lines have none."""
+    sentences = _UNIT.findall(text)
+    lines = [(n, line) for n, (a, b) in enumerate(_lines(sentences), len(sentences)) if (line := "".join(sentences[a:b])).strip()]
+    return [*(_hashed(s, _SENTENCE) for s in sentences), *(_hashed(line, _LINE) for _, line in lines)], [*range(len(sentences)), *(n for n, _ in lines)]
 
 
 def hashed_units(docs: DataFrame) -> DataFrame:
@@ -38,12 +56,11 @@ def hashed_units(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            units = [_UNIT.findall(t) for t in as_texts(part["text"])]
-            sizes = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
-            digests = np.frombuffer(b"".join(_hashed(u) for row in units for u in row), dtype="<i8").reshape(-1, 2)
-            owner = pa.array(np.repeat(np.arange(len(units)), sizes))
-            number = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            columns = [pa.array(digests[:, 0]), pa.array(digests[:, 1]), part["doc_id"].take(owner), part["text_hash"].take(owner), pa.array(number.astype(np.int32))]
+            units = [_digests(t) for t in as_texts(part["text"])]
+            digests = np.frombuffer(b"".join(d for found, _ in units for d in found), dtype="<i8").reshape(-1, 2)
+            owner = pa.array(np.repeat(np.arange(len(units)), [len(numbers) for _, numbers in units]))
+            number = np.fromiter((n for _, numbers in units for n in numbers), dtype=np.int32, count=len(owner))
+            columns = [pa.array(digests[:, 0]), pa.array(digests[:, 1]), part["doc_id"].take(owner), part["text_hash"].take(owner), pa.array(number)]
             yield pa.record_batch(columns, names=["high", "low", "doc_id", "text_hash", "unit"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -63,14 +80,22 @@ def repeated_units(docs: DataFrame) -> DataFrame:
 
 
 def remove_units(text: str, repeated: set[int]) -> tuple[str, list[tuple[int, int]], int]:
-    """``text`` without long runs of repeated units, the spans removed, and its number of units."""
+    """``text`` without repeated lines and long runs of repeated sentences, the spans removed, and its number of sentences."""
     units = [m.span() for m in _UNIT.finditer(text)]
-    spans = []
+    gone = set()
+    if repeated:
+        for n, (a, b) in enumerate(_lines([text[a:b] for a, b in units]), len(units)):
+            if n in repeated:
+                gone.update(range(a, b))
     for is_repeat, run in groupby(range(len(units)), repeated.__contains__):
         numbers = list(run)
-        start, end = units[numbers[0]][0], units[numbers[-1]][1]
-        if is_repeat and len(text[start:end].split()) >= MIN_WORDS:
-            spans.append((start, end))
+        if is_repeat and len(text[units[numbers[0]][0] : units[numbers[-1]][1]].split()) >= MIN_WORDS:
+            gone.update(numbers)
+    spans = []
+    for is_gone, run in groupby(range(len(units)), gone.__contains__):
+        numbers = list(run)
+        if is_gone:
+            spans.append((units[numbers[0]][0], units[numbers[-1]][1]))
     kept, at = [], 0
     for start, end in spans:
         kept.append(text[at:start])

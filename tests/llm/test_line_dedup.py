@@ -32,6 +32,12 @@ def test_later_copies_go_and_the_first_stays(spark):
     assert found[5].n_removed == len(LONG) + 1
 
 
+def test_short_lines_stay_once(spark):
+    rows = [(1, "Share this page\nOne text."), (2, "\nAnother text.\n\nshare  this page\n\nIts end"), (3, "Share this page"), (4, "They say: Another text. It is new.")]
+    found = line_dedup.drop_repeated_passages(spark.createDataFrame([(*r, "u", 1) for r in rows], SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\nAnother text.\n\nIts end", 3: "", 4: rows[3][1]}
+
+
 def test_equals_brute_force(spark):
     """Made-up sentences drawn from a small set, so that many repeat; some rows are equal."""
     rng = random.Random(8)
@@ -48,6 +54,10 @@ def test_equals_brute_force(spark):
             if key in seen:
                 repeated.add(n)
             seen.add(key)
+        for k, line in enumerate(re.findall(r"[^\n]+", text), n + 1):
+            if ("line", *line.split()) in seen:
+                repeated.add(k)
+            seen.add(("line", *line.split()))
         want[i] = line_dedup.remove_units(text, repeated)[0]
     assert {r.doc_id: r.text for r in found if r.doc_id < 80} == want
     long = next(r for r in found if r.doc_id == 200 and r.n_units == 20_000)
