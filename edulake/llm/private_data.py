@@ -130,6 +130,9 @@ def labelled_sentences(seed: int = 7) -> list[tuple[list[str], list[str]]]:
         kind = (*LEARNT_KINDS, *[None] * 6)[n % 10]
         if kind:
             cue, found = pick(templates[kind]).split(), fill[kind]()
+            while kind != "name" and rng.random() < 0.3:  # lists of such items
+                found[-1] += pick([",", ",", ";", ""])
+                found += fill[kind]()
             words += cue + found
             labels += ["other"] * len(cue) + [kind] * len(found)
         elif n % 20 < 8:
@@ -191,7 +194,7 @@ class Labeller:
             n = lines[line][0]
             start = int(begin[at] - text_begin[n])
             span = [self._crf.labels[labels[at]], start, start + len(flat[at])]
-            if previous == (at - 1, line, span[0]):
+            if previous == (at - 1, line, span[0]) and _continues(texts[n], *found[n][-1], span[2]):
                 found[n][-1][2] = span[2]
             else:
                 found[n].append(span)
@@ -199,6 +202,16 @@ class Labeller:
         return [[checked for kind, a, b in row if (checked := _checked(text, kind, a, b))] for text, row in zip(texts, found)]
 
 
+def _continues(text: str, kind: str, start: int, middle: int, end: int) -> bool:
+    """Whether the word up to ``end`` belongs to the item before it, rather than being the next of a list.
+
+    An item is over at a mark that parts a list, or once it is whole and the word would be too much.
+    """
+    if not _checked(text, kind, start, middle):
+        return True
+    return text[middle - 1] not in ",;|/" and _checked(text, kind, start, end) is not None
+
+
 def _checked(text: str, kind: str, start: int, end: int) -> Span | None:
     """The span without marks around it, or nothing if it can't be of its kind."""
     left = text[start:end].lstrip(_TRIM)

@@ -96,3 +96,16 @@ def test_documents(spark):
         None: [("phone", "+1 (555) 010-9999")],
     }
     assert private_data.find_private_data(docs.limit(0)).count() == 0
+
+
+def test_neighbours_are_separate(crf):
+    """Made-up lists; every number and key is invented."""
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    wanted = {
+        "call 555-010-4477, 555-010-9988 today": [("local_phone", "555-010-4477"), ("local_phone", "555-010-9988")],
+        "call (555) 010-4477 (555) 010-9988 today": [("local_phone", "555) 010-4477"), ("local_phone", "555) 010-9988")],
+        "SSN: 078-05-1120 078-05-1121 and more": [("identity", "078-05-1120"), ("identity", "078-05-1121")],
+        f"token = {key} {key[::-1]} and more": [("secret", key), ("secret", key[::-1])],
+    }
+    found = private_data.Labeller(crf).spans(list(wanted))
+    assert [[(k, text[a:b]) for k, a, b in spans] for text, spans in zip(wanted, found)] == list(wanted.values())
