@@ -36,6 +36,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _SPACES = {c: " " for c in range(9, 14)}
+#: Between a key and its value written without a space, as in ``TOKEN=abc``.
+_CUT = re.compile(r"(?<=[^\W\d][=:])(?=[\w\"'])")
 _TRIM = "\"'`,;:()[]{}<>=*_|.!?"
 
 #: What a learnt span must hold besides its label, with the text before it for a name.
@@ -43,7 +45,7 @@ _PLAUSIBLE = {
     "name": re.compile(r"(?:Mr|Mrs|Ms|Dr|Prof|Frau|Herr|Mme|Sra)\.?\s+(?=[^\W\d_a-z])"),
     "local_phone": re.compile(r"(?:[^0-9]*[0-9]){7,12}[^0-9]*\Z"),
     "identity": re.compile(r"(?:[^0-9]*[0-9]){9}[^0-9]*\Z"),
-    "secret": re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[\w-]{16,}\Z"),
+    "secret": re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[\w./+=-]{16,}\Z"),
 }
 _TITLE_CHARS = 6
 
@@ -90,6 +92,9 @@ def labelled_sentences(seed: int = 7) -> list[tuple[list[str], list[str]]]:
     pick = rng.choice
     digits = lambda n: "".join(pick("0123456789") for _ in range(n))
     token = lambda letters, n: "".join(pick(letters) for _ in range(n))
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    encoded = lambda: token(alphabet + "+/", pick([38, 43, 62])) + pick(["", "=", "=="])
+    signed = lambda: ".".join(["eyJ" + token(alphabet, 17), "eyJ" + token(alphabet, rng.randint(20, 40)), token(alphabet + "-_", 43)])
     syllables = "an ber co del er fra gul hen is jor ka lin mo nad or pel qui ros sten tor um vel wen".split()
     word = lambda: "".join(pick(syllables) for _ in range(rng.randint(1, 4)))
     small = "the of and to in a is was for with on at by from or that it be de la un les und die der el los".split()
@@ -109,13 +114,13 @@ def labelled_sentences(seed: int = 7) -> list[tuple[list[str], list[str]]]:
         "name": lambda: [word().capitalize() for _ in range(rng.randint(1, 2))],
         "local_phone": lambda: pick([[f"({digits(3)})", f"{digits(3)}-{digits(4)}"], [f"{digits(3)}-{digits(3)}-{digits(4)}"], [f"{digits(3)}.{digits(3)}.{digits(4)}"]]),
         "identity": lambda: [f"{digits(3)}-{digits(2)}-{digits(4)}"],
-        "secret": lambda: [pick(['"%s"', "%s", "'%s'"]) % pick([token("0123456789abcdef", pick([32, 40, 64])), "sk_live_" + token("abcdefghjkmnpqrstuvwxyz23456789", 24), "AKIA" + token("ABCDEFGHJKLMNPQRSTUVWXYZ234567", 16)])],
+        "secret": lambda: [pick(['"%s"', "%s", "'%s'"]) % pick([token("0123456789abcdef", pick([32, 40, 64])), "sk_live_" + token("abcdefghjkmnpqrstuvwxyz23456789", 24), "AKIA" + token("ABCDEFGHJKLMNPQRSTUVWXYZ234567", 16), encoded(), signed()])],
     }
     templates = {
         "name": ["Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Frau", "Herr", "Mme", "Sra."],
         "local_phone": ["", "call", "Call me at", "phone:", "Tel."],
         "identity": ["", "SSN", "SSN:", "social security number"],
-        "secret": ["", "token =", "api_key =", "password:", "secret ="],
+        "secret": ["", "token =", "api_key =", "password:", "secret =", "api_key=", "API_KEY=", "token:"],
     }
     ordinary = [
         lambda: digits(rng.randint(1, 12)), lambda: f"{digits(4)}-{digits(2)}-{digits(2)}", lambda: f"{digits(2)}:{digits(2)}", lambda: f"{digits(2)}.{digits(1)}",
@@ -167,7 +172,16 @@ class Labeller:
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """Kind, start and end of each span of each text, without marks around it."""
         lines = [(n, line) for n, text in enumerate(texts) for line in text.split("\n")]
-        words = [line.translate(_SPACES).split(" ") for _, line in lines]
+        words, joined, count = [], [], 0  # joined: words without a space after them
+        for _, line in lines:
+            row = line.translate(_SPACES).split(" ")
+            if _CUT.search(line):
+                parts = [_CUT.split(w) for w in row]
+                ends = np.cumsum([len(p) for p in parts]).tolist()
+                joined += [count + i for p, end in zip(parts, ends) for i in range(end - len(p), end - 1)]
+                row = [w for p in parts for w in p]
+            words.append(row)
+            count += len(row)
         flat = [w for row in words for w in row]
         rows = self._words.rows(flat)
         table = np.array(self._scores)
@@ -185,6 +199,7 @@ class Labeller:
         labels = self._crf.decode(total, starts, np.diff(starts, append=len(flat)))
         found: list[list[Span]] = [[] for _ in texts]
         length = np.fromiter(map(len, flat), dtype=np.int64, count=len(flat)) + 1
+        length[joined] -= 1
         begin = np.cumsum(length) - length
         marked = np.flatnonzero(labels)
         line_of = np.searchsorted(heads, marked, side="right") - 1
@@ -215,7 +230,7 @@ def _continues(text: str, kind: str, start: int, middle: int, end: int) -> bool:
 def _checked(text: str, kind: str, start: int, end: int) -> Span | None:
     """The span without marks around it, or nothing if it can't be of its kind."""
     left = text[start:end].lstrip(_TRIM)
-    kept = left.rstrip(_TRIM)
+    kept = left.rstrip(_TRIM.replace("=", "") if kind == "secret" else _TRIM)  # encoded keys may end in =
     start = end - len(left)
     if kind == "name":
         fits = any(m.end() == start for m in _PLAUSIBLE[kind].finditer(text, max(0, start - _TITLE_CHARS), start + 1))

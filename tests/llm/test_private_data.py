@@ -109,3 +109,15 @@ def test_neighbours_are_separate(crf):
     }
     found = private_data.Labeller(crf).spans(list(wanted))
     assert [[(k, text[a:b]) for k, a, b in spans] for text, spans in zip(wanted, found)] == list(wanted.values())
+
+
+def test_secrets_of_all_forms(crf):
+    """Keys made up for this test."""
+    keys = [
+        "sk_live_" + "a7b3c9d2e8f4g6h5j2k9m3n7",
+        "eyJhbGciOiJIUzI1NiJ9abc.eyJzdWIiOiIxMjM0NTY3ODkwIn0x.dBjftJeZ4CVPmB92K27uhbUJU1p1rwW1gFWFOEjXk9a",
+        "wJalrXUtnFEMI/K7MDENG+bPxRfiCY3h9Zk2LmQ8tRv=",
+    ]
+    texts = [f"{before}{key} and more words" for key in keys for before in ("API_KEY=", "token = ")]
+    found = private_data.Labeller(crf).spans(texts)
+    assert [[(k, text[a:b]) for k, a, b in spans] for text, spans in zip(texts, found)] == [[("secret", key)] for key in keys for _ in range(2)]
