@@ -20,6 +20,19 @@ from pyspark.sql import functions as F
 
 from edulake.llm.batches import read_documents
 
+_ISC = (
+    "Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies"
+)
+
+
+def _gnu(name: str) -> str:
+    return f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation"
+
+
+#: Stands for any name in the sentences.
+HOLDER = "the copyright holder"
+
 #: Known sentences by identifier, as published licence texts and notices have them.
 SENTENCES = {
     "mit-line": "Released under the MIT License",
@@ -66,6 +79,21 @@ SENTENCES = {
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
         "Software Foundation, either version 3 of the License, or (at your option) any later version"
     ),
+    "library-free": "This library is free software",
+    "gpl2-only": _gnu("General Public License version 2"),
+    "gpl-terms": _gnu("General Public License"),
+    "lgpl-terms": _gnu("Lesser General Public License"),
+    "gnu-2": "either version 2 of the License, or (at your option) any later version",
+    "gnu-2.1": "either version 2.1 of the License, or (at your option) any later version",
+    "gnu-3": "either version 3 of the License, or (at your option) any later version",
+    "gpl2-terms": _gnu("General Public License") + ", either version 2 of the License, or (at your option) any later version",
+    "lgpl2.1-terms": _gnu("Lesser General Public License") + ", either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3-terms": _gnu("Lesser General Public License") + ", either version 3 of the License, or (at your option) any later version",
+    "agpl3-terms": _gnu("Affero General Public License") + ", either version 3 of the License, or (at your option) any later version",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "isc-grant": _ISC.format("and/or"),
+    "isc-grant-2": _ISC.format("and"),
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by-line": "Licensed under CC BY 4.0",
     "cc-by-sa-line": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-line": "Licensed under CC BY-NC 4.0",
@@ -85,6 +113,19 @@ RULES = {
     ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"): "BSD-3-Clause",
     ("bsd-grant", "bsd-source", "bsd-binary"): "BSD-2-Clause",
     ("gpl-free", "gpl3-terms"): "GPL-3.0-or-later",
+    ("gpl-free", "gpl-terms", "gnu-3"): "GPL-3.0-or-later",
+    ("gpl-free", "gpl-terms", "gnu-2"): "GPL-2.0-or-later",
+    ("gpl-free", "gpl2-terms"): "GPL-2.0-or-later",
+    ("gpl-free", "gpl2-only"): "GPL-2.0-only",
+    ("lgpl-terms", "gnu-2.1"): "LGPL-2.1-or-later",
+    ("lgpl-terms", "gnu-3"): "LGPL-3.0-or-later",
+    ("lgpl2.1-terms",): "LGPL-2.1-or-later",
+    ("lgpl3-terms",): "LGPL-3.0-or-later",
+    ("agpl3-terms",): "AGPL-3.0-or-later",
+    ("mpl2-notice",): "MPL-2.0",
+    ("isc-grant",): "ISC",
+    ("isc-grant-2",): "ISC",
+    ("unlicense",): "Unlicense",
     ("gpl3-line",): "GPL-3.0-only",
     ("cc-by-line",): "CC-BY-4.0",
     ("cc-by-sa-line",): "CC-BY-SA-4.0",
@@ -104,7 +145,9 @@ def normalised(sentence: str) -> str:
 def _sentence_pattern() -> str:
     """Finds any known sentence between two ends, the longest first; its words may stand on several lines."""
     written = sorted(map(normalised, SENTENCES.values()), key=len, reverse=True)
-    return f"[{_END}{_LINE}] ?({'|'.join(w.replace(' ', f'[ {_LINE}]+') for w in written)})(?= ?[{_END}{_LINE}])"
+    name = f"[a-z0-9 {_END}{_LINE}]{{1,200}}?"
+    patterns = (name.join(part.replace(" ", f"[ {_LINE}]+") for part in w.split(HOLDER)) for w in written)
+    return f"[{_END}{_LINE}] ?({'|'.join(patterns)})(?= ?[{_END}{_LINE}])"
 
 
 def known_sentences(text: Column) -> Column:
@@ -113,7 +156,9 @@ def known_sentences(text: Column) -> Column:
     marked = F.concat(F.lit(_END), F.regexp_replace(ended, f"[^a-z0-9{_END}{_LINE}]+", " "), F.lit(_END))
     known = F.create_map(*(F.lit(v) for name, sentence in SENTENCES.items() for v in (normalised(sentence), name)))
     found = F.regexp_extract_all(marked, F.lit(_sentence_pattern()), F.lit(1))
-    return F.transform(found, lambda s: F.try_element_at(known, F.regexp_replace(s, f"[ {_LINE}]+", " ")))
+    spaced = lambda s: F.regexp_replace(s, f"[ {_END}{_LINE}]+", " ")
+    unnamed = lambda s: F.regexp_replace(s, "(?<=^neither the name of ).*(?= nor the names of )", HOLDER)
+    return F.transform(found, lambda s: F.try_element_at(known, unnamed(spaced(s))))
 
 
 def matched_licences(sentences: Column) -> Column:

@@ -43,6 +43,24 @@ def test_notices_on_their_own_lines(spark):
     assert found[5].sentences == ["reserved", "reserved"]
 
 
+def test_other_licences_and_named_holders(spark):
+    """Published notices; the holder is made up."""
+    gnu = "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    bsd = f"{S['bsd-grant']}:\n\n1. {S['bsd-source']}.\n2. {S['bsd-binary']}.\n3. {S['bsd-names']}."
+    rows = {
+        "BSD-3-Clause": bsd.replace("the copyright holder", "Example Inc."),
+        "GPL-2.0-or-later": gnu.format("program", "General Public License", "2"),
+        "LGPL-2.1-or-later": gnu.format("library", "Lesser General Public License", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("program", "Affero General Public License", "3").replace("Foundation;", "Foundation,"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy was not distributed",
+        "ISC": S["isc-grant"] + ".",
+        "Unlicense": S["unlicense"] + ".",
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows.values())], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licenses.licences(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == [[name] for name in rows]
+
+
 def test_every_rule_uses_known_sentences():
     assert {i for ids in licenses.RULES for i in ids} <= set(S)
     assert len({licenses.normalised(s) for s in S.values()}) == len(S)
