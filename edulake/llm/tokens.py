@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -117,22 +120,41 @@ def _new_piece_cache(path: str) -> tuple[TokenCache, np.ndarray]:
 
 #: Before a space that follows other text, where the splitting rule of the byte vocabulary always cuts.
 _WORD_STARTS = re.compile(r"(?<=\S)(?= )")
-_SPACED_RUN = re.compile(r"\s ")
+#: A space after other white space, in the words of Arrow's expressions.
+_SPACED_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 #: The splitting rule that byte-level vocabularies of this kind are made with.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def word_units(text: str) -> list[str | bytes]:
-    """``text`` cut where no token of the byte vocabulary crosses.
+def _cut(text: str) -> list[str | bytes]:
+    first, *rest = _WORD_STARTS.split(text)
+    return [first.encode(), *(word[1:] for word in rest)]
 
-    The first unit is bytes. The others are strings that follow a space, which they leave out.
+
+def word_units(texts: list[str]) -> tuple[list[str | bytes], np.ndarray, np.ndarray]:
+    """``texts`` cut where no token of the byte vocabulary crosses.
+
+    Returns units, nearly all distinct, the number of the unit at each place of all texts in a row, and how many
+    places each text has. The first unit of a text is bytes. The others are strings that follow
+    a space, which they leave out.
     """
-    if _SPACED_RUN.search(text):
-        first, *rest = _WORD_STARTS.split(text)
-        return [first.encode(), *(word[1:] for word in rest)]
-    units = text.split(" ")
-    units[0] = units[0].encode()
-    return units
+    column = pa.array(texts, pa.string())
+    spaced = pc.match_substring_regex(column, _SPACED_RUN).to_numpy(zero_copy_only=False).astype(bool)
+    # Arrow cuts and compares the words of texts with single spaces.
+    words = pc.split_pattern(column.filter(pa.array(~spaced)), " ")
+    first, flat = words.offsets.to_numpy()[:-1], words.values
+    coded = flat.dictionary_encode()
+    units, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+    places[first] = len(units) + np.arange(len(first))
+    units += flat.take(pa.array(first)).cast(pa.binary()).to_pylist()
+
+    others = [_cut(texts[n]) for n in np.flatnonzero(spaced)]
+    sizes = np.zeros(len(texts), dtype=np.int64)
+    sizes[~spaced], sizes[spaced] = np.diff(words.offsets.to_numpy()), list(map(len, others))
+    other = np.repeat(spaced, sizes)
+    at = np.zeros(len(other), dtype=np.int64)
+    at[~other], at[other] = places, len(units) + np.arange(other.sum())
+    return units + list(chain.from_iterable(others)), at, sizes
 
 
 def _byte_letters() -> dict[int, str]:
@@ -146,9 +168,13 @@ class _ByteEncoder:
     """Encodes units with a byte-level vocabulary.
 
     The library splits and encodes a text much slower than its model encodes a word, so
-    ordinary units are split here. Units that may hold an added token go to the library whole.
+    ordinary units are split here. Units that may hold an added token go to the library whole, and so
+    do those with characters newer than Python's tables, which it may class differently.
+    Words that other units held lately are not encoded again.
     """
 
+    RECENT = 20_000
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -157,8 +183,9 @@ class _ByteEncoder:
         self._model._resize_cache(0)
         self._letters = _byte_letters()
         self._added = tuple(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._word = lru_cache(self.RECENT)(self._new_word)
 
-    def _word(self, word: str) -> list[int]:
+    def _new_word(self, word: str) -> list[int]:
         """The ids of a word that the splitting rule leaves whole."""
         return [t.id for t in self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))]
 
@@ -169,7 +196,7 @@ class _ByteEncoder:
             if unit[-1:] in (",", ".") and unit[:-1].isalpha():
                 return self._ids(unit[:-1]) + self._word(unit[-1])
         text = unit.decode() if isinstance(unit, bytes) else " " + unit
-        if any(a in text for a in self._added):
+        if any(a in text for a in self._added) or not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text):
             return self._tokenizer.encode(text, add_special_tokens=False).ids
         return [i for word in _SPLIT.findall(text) for i in self._word(word)]
 
@@ -192,7 +219,7 @@ def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
     They are those of the library's own encoding of each whole text, without added special tokens.
     """
     cache = byte_cache(path)
-    units = [word_units(t) if t else [] for t in texts]
-    ids, sizes = cache.tokens(cache.rows(list(chain.from_iterable(units))))
-    owner = np.repeat(np.arange(len(texts)), np.fromiter(map(len, units), dtype=np.int64, count=len(texts)))
+    units, places, n_units = word_units(texts)
+    ids, sizes = cache.tokens(cache.rows(units)[places])
+    owner = np.repeat(np.arange(len(texts)), n_units)
     return ids, np.bincount(owner, weights=sizes, minlength=len(texts)).astype(np.int64)

@@ -98,7 +98,7 @@ def test_short_tables_go_and_short_prose_stays(spark):
 
 def test_cache_starts_anew_when_full():
     calls = []
-    cache = TokenCache(lambda words: calls.append(len(words)) or [[len(w)] * len(w) for w in words], limit=4 * TokenCache.OVERHEAD + 7)
+    cache = TokenCache(lambda words: calls.append(len(words)) or [[len(w)] * len(w) for w in words], limit=2 * TokenCache.OVERHEAD + 7)
     for words in (["a", "bb", "a"], ["bb", "ccc"], ["dddd", "a", "ee"], ["v", "w", "x", "y", "z"], []):
         ids, sizes = cache.tokens(cache.rows(words))
         assert ids.tolist() == [len(w) for w in words for _ in w]

@@ -31,7 +31,7 @@ def test_small_ids_share_words():
     assert len(PackedIds.pack(np.full(BLOCK, 30_000, dtype=np.uint64)).words) == 64
 
 
-PIECES = [" ", "  ", "\n", " \n", "\t ", "don't", "'s", "a", "Ünï", "日本", "12", "...", "<|endoftext|>", " ", "  ", "\x1c", "é", "x" * 40, '"Word', "🎉"]
+PIECES = [" ", "  ", "\n", " \n", "\t ", "don't", "'s", "a", "Ünï", "日本", "12", "...", "<|endoftext|>", " ", "  ", "\x1c", "é", "x" * 40, '"Word', "🎉", "\U0001df2b's"]
 
 
 @settings(max_examples=300, deadline=None)
