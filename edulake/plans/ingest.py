@@ -23,7 +23,7 @@ from edulake.lake import BRONZE, CHECKS, SILVER, Lake
 from edulake.operators.quality import reconcile_counts
 from edulake.operators.shape import SchemaMismatchError, rename_for_vintage
 from edulake.sinks.layers import append_layer, overwrite_layer, read_layer
-from edulake.sources.delimited import header_of, read_by_header
+from edulake.sources.delimited import files_by_header, read_by_header
 
 # Columns of the school-census teacher files (every column but the file name), in file order.
 TEACHER_FILE_COLUMNS = (
@@ -91,7 +91,7 @@ def vintage_bronze(
         year = _year_of(f)
         by_vintage.setdefault(year, []).append(f)
     for vintage, members in sorted(by_vintage.items()):
-        headers = {header_of(spark, f"{root.rstrip('/')}/{m}") for m in members}
+        headers = files_by_header(spark, root, members)
         if len(headers) != 1:
             raise SchemaMismatchError(f"vintage {vintage} files disagree on their header: {sorted(headers)}")
         raw = read_by_header(spark, root, members)

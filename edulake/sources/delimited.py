@@ -12,13 +12,17 @@ reads as null; padding is kept.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edulake.operators.shape import SchemaMismatchError, union_all
+from edulake.sources.files import filesystem_of
 
 
 def _reader(spark: SparkSession, sep: str, encoding: str):
@@ -33,41 +37,34 @@ def _reader(spark: SparkSession, sep: str, encoding: str):
     )
 
 
-def read_delimited(spark: SparkSession, paths: Sequence[str] | str, sep: str = "|", encoding: str = "UTF-8") -> DataFrame:
-    """Files that share one header layout, every column as text."""
-    return _reader(spark, sep, encoding).csv(paths if isinstance(paths, str) else list(paths))
+def header_names(line: str, sep: str = "|") -> tuple[str, ...]:
+    """The column names in a header line."""
+    names = next(csv.reader([line.lstrip("\ufeff").rstrip("\r\n")], delimiter=sep), [])
+    return tuple(names)
 
 
-def header_of(spark: SparkSession, path: str, sep: str = "|", encoding: str = "UTF-8") -> tuple[str, ...]:
-    """The column names in the header line of one file.
+def files_by_header(spark: SparkSession, root: str, files: Sequence[str], sep: str = "|", encoding: str = "UTF-8") -> dict[tuple[str, ...], list[str]]:
+    """``files`` (relative to ``root``) grouped by the column names in their header lines.
 
-    Only the first line of the file is read, through the cluster file system, so
-    sorting many files by header costs a few bytes each and no Spark job.
+    Tasks read the first line of each file.
     """
-    import csv
-    import io
 
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), encoding))
-    try:
-        line = reader.readLine()
-    finally:
-        reader.close()
-    if line is None:
-        return ()
-    return tuple(next(csv.reader(io.StringIO(line.lstrip("\ufeff")), delimiter=sep)))
-
-
-def list_files(spark: SparkSession, root: str, pattern: str) -> list[str]:
-    """Paths below ``root`` matching the glob ``pattern``, relative to ``root``, sorted."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    qualified = fs.makeQualified(base).toString().rstrip("/")
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{qualified}/{pattern}")) or []
-    return sorted(str(s.getPath().toString())[len(qualified) + 1 :] for s in found if s.isFile())
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            headers = []
+            for file in pdf["file"]:
+                filesystem, path = filesystem_of(f"{root}/{file}")
+                with filesystem.open_input_stream(path) as stream, io.TextIOWrapper(stream, encoding, newline="\n") as text:
+                    headers.append(text.readline())
+            yield pdf.assign(header=headers)
+
+    tasks = min(len(files), spark.sparkContext.defaultParallelism) or 1
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks, "file")
+    found = listed.mapInPandas(read, "file string, header string").groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for r in found.orderBy("header").collect():
+        groups.setdefault(header_names(r.header, sep), []).extend(r.files)
+    return groups
 
 
 def read_by_header(
@@ -86,11 +83,8 @@ def read_by_header(
     and the groups must agree.
     """
     root = root.rstrip("/")
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        groups.setdefault(header_of(spark, f"{root}/{f}", sep, encoding), []).append(f)
     frames = []
-    for header, members in groups.items():
+    for header, members in files_by_header(spark, root, files, sep, encoding).items():
         if layout is not None:
             missing = [c for c in layout if c not in header]
             if missing:

@@ -14,61 +14,28 @@ URLs are opened with the standard library (``http``, ``https``, ``ftp`` and
 
 from __future__ import annotations
 
-import os
 import urllib.request
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from edulake.sinks.layers import read_path, write_table
+from edulake.sources.files import store_stream, unfinished_files
 
 FETCH_SCHEMA = "url string, path string, bytes long, error string"
-CHUNK = 4 * 1024 * 1024
 TIMEOUT_SECONDS = 120
 
 
-def _fs(uri: str):
-    from pyarrow import fs
-
-    if "://" in uri:
-        return fs.FileSystem.from_uri(uri)
-    return fs.LocalFileSystem(), os.path.abspath(uri)
-
-
-def store_stream(source, filesystem, target: str) -> int:
-    """Copy a stream to ``target`` through a temporary name; returns the bytes written.
-
-    If the copy fails, the temporary file is removed.
-    """
-    parent, name = target.rsplit("/", 1)
-    filesystem.create_dir(parent, recursive=True)
-    temp = f"{parent}/.{name}.{uuid.uuid4().hex}.part"
-    written = 0
-    with filesystem.open_output_stream(temp) as out:
-        try:
-            while chunk := source.read(CHUNK):
-                out.write(chunk)
-                written += len(chunk)
-        except BaseException:
-            out.close()
-            filesystem.delete_file(temp)
-            raise
-    filesystem.move(temp, target)
-    return written
-
-
-def _land(url: str, landing: str, path: str) -> int:
-    filesystem, root = _fs(landing)
+def _land(url: str, landing: str, path: str, unfinished: str) -> int:
     with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as response:
         status = getattr(response, "status", None)
         if status is not None and status >= 400:
             raise OSError(f"HTTP status {status}")
-        return store_stream(response, filesystem, f"{root.rstrip('/')}/{path.lstrip('/')}")
+        return store_stream(response, f"{landing.rstrip('/')}/{path.lstrip('/')}", unfinished)
 
 
-def _fetch(landing: str):
+def _fetch(landing: str, unfinished: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             sizes, errors = [], []
@@ -78,7 +45,7 @@ def _fetch(landing: str):
                     errors.append("unsafe landing path")
                     continue
                 try:
-                    sizes.append(_land(url, landing, path))
+                    sizes.append(_land(url, landing, path, unfinished))
                     errors.append(None)
                 except Exception as exc:
                     sizes.append(None)
@@ -92,6 +59,7 @@ def fetch_manifest(manifest: DataFrame, landing_dir: str, result_path: str, part
     """Land every ``(url, path)`` of ``manifest`` below ``landing_dir``; one result row per fetch."""
     spark = manifest.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fetched = manifest.select("url", "path").repartition(n).mapInPandas(_fetch(landing_dir), FETCH_SCHEMA)
-    write_table(fetched, result_path)
+    with unfinished_files(landing_dir) as unfinished:
+        fetched = manifest.select("url", "path").repartition(n, "url", "path").mapInPandas(_fetch(landing_dir, unfinished), FETCH_SCHEMA)
+        write_table(fetched, result_path)
     return read_path(spark, result_path)
