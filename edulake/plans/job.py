@@ -6,15 +6,18 @@ twice leaves the same tables as running it once. Later steps read the very versi
 run wrote, so runs of a job at the same time don't mix.
 
 Progress is journalled under ``<lake>/_progress/<job>/<run id>/``: one marker per
-completed write and ``_complete`` at the end. A run started with ``resume=True`` picks
-up the latest unfinished run and reads the tables it already completed; because
-later steps read earlier layers back from storage, a resumed run ends with the same
+completed write and ``_complete`` at the end, and a digest of what the run reads. A run started with
+``resume=True`` picks up the latest run if it is unfinished and read the same input, and reads the tables it already
+completed; because later steps read earlier layers back from storage, a resumed run ends with the same
 tables as one clean run. ``stop_after`` ends a run right after the named write, which
 is how restarts are exercised.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import re
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -23,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from edulake.lake import Lake
+from edulake.operators.quality import fingerprint
 from edulake.sinks import layers
 
 
@@ -40,6 +44,19 @@ class Written:
     skipped: bool = False
 
 
+def input_digest(inputs: Mapping[str, DataFrame]) -> str:
+    """Changes with the files that ``inputs`` read, and with what is done to their rows.
+
+    Tables that are not read from files count by their rows.
+    """
+    digest = hashlib.sha256()
+    for name, df in sorted(inputs.items()):
+        plan = re.sub(r"#\d+L?|@[0-9a-f]+|0x[0-9a-f]+", "", df._jdf.queryExecution().optimizedPlan().toString())
+        files = layers.file_facts(df.sparkSession, df.inputFiles()) or fingerprint(df)
+        digest.update(json.dumps([name, plan, files], default=str).encode())
+    return digest.hexdigest()
+
+
 @dataclass
 class JobContext:
     spark: SparkSession
@@ -47,6 +64,7 @@ class JobContext:
     job: str
     stop_after: str | None = None
     resume: bool = False
+    reads: str = ""  # digest of the input
     written: list[Written] = field(default_factory=list)
     run_id: str = ""
     _done: dict[str, str] = field(default_factory=dict)  # marker -> folder written
@@ -56,12 +74,13 @@ class JobContext:
         if self.resume:
             for run in sorted(layers.list_names(self.spark, self._journal), reverse=True):
                 names = layers.list_names(self.spark, f"{self._journal}/{run}")
-                if "_complete" not in names:
+                if "_complete" not in names and layers.read_text(self.spark, f"{self._journal}/{run}/_input") == self.reads:
                     self.run_id = run
                     self._done = {n[:-5]: layers.read_text(self.spark, f"{self._journal}/{run}/{n}") for n in names if n.endswith(".done")}
                 break
         if not self.run_id:
             self.run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+            layers.write_text(self.spark, f"{self._journal}/{self.run_id}/_input", self.reads)
 
     # -- journal ------------------------------------------------------------------------
 
@@ -120,7 +139,7 @@ def run_job(
     resume: bool = False,
 ) -> tuple[DataFrame, JobContext]:
     """Run ``spec`` on ``inputs``; returns the published gold table and the run context."""
-    ctx = JobContext(spark, lake, spec.name, stop_after=stop_after, resume=resume)
+    ctx = JobContext(spark, lake, spec.name, stop_after=stop_after, resume=resume, reads=input_digest(inputs))
     gold = spec.body(ctx, inputs)
     ctx.complete()
     return gold, ctx

@@ -197,7 +197,7 @@ def spending_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct share texts of the spending regions and their one-decimal rounding."""
     region = spending_region(read_raw(spark, data_dir, "sheet_cells"))
     texts = region.select(F.explode(F.array(*[F.col(f"`{m}`") for m in SPENDING_MEASURES])).alias("raw"))
-    return texts.filter(F.col("raw").isNotNull()).distinct().select("raw", round_measures(to_real("raw")).alias("value"))
+    return texts.filter(F.col("raw").isNotNull()).distinct().select("raw", round_measures(F.col("raw").try_cast("double")).alias("value"))
 
 
 def index_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -63,6 +64,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that appears whole or not at all; false if there is one already."""
+    fs, p = _fs_path(spark, path)
+    draft = f"{p.getParent()}/_{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    if not fs.exists(p) and fs.rename(_fs_path(spark, draft)[1], p):
+        return True
+    fs.delete(_fs_path(spark, draft)[1], False)
+    return False
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
@@ -82,6 +94,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def file_facts(spark: SparkSession, files: Sequence[str]) -> list[tuple]:
+    """Folder, name, length and time of change of each file, from one listing per folder."""
+    found, wanted = [], set(files)
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        fs, p = _fs_path(spark, _jvm(spark).java.net.URI(folder))
+        names = {f.rsplit("/", 1)[1] for f in wanted if f.rsplit("/", 1)[0] == folder}
+        found += [(folder, s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p) if quote(s.getPath().getName()) in names or s.getPath().getName() in names]
+    return sorted(found)
+
+
 # -- schema sidecar -----------------------------------------------------------------------
 
 
@@ -210,6 +232,11 @@ def publish_table(
     if lake.database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{lake.database}`")
     table = lake.table_name(name)
+    if not partition_by and _moves(spark, table, df.schema, lake.fmt):
+        # Readers by name find the table at every moment.
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+        return version
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     described = "" if lake.fmt == "delta" else f"({columns})"  # Delta keeps its own schema
@@ -220,6 +247,14 @@ def publish_table(
     return version
 
 
+def _moves(spark: SparkSession, table: str, schema: T.StructType, fmt: str) -> bool:
+    """Whether ``table`` is there, unpartitioned, with these columns and this format."""
+    if not spark.catalog.tableExists(table):
+        return False
+    facts = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    return facts.get("Provider", "").lower() == fmt and "# Partition Information" not in facts and _same_columns(spark.table(table).schema, schema)
+
+
 def publish_partitioned(df: DataFrame, lake: Lake, name: str, by: Sequence[str]) -> str:
     """``publish_table`` partitioned by ``by``; a filter on those columns prunes folders."""
     return publish_table(df, lake, name, partition_by=by)

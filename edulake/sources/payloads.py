@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 RECORD_FIELDS = ("NC", "NN", "MC", "MN", "V", "D1C", "D1N", "D2C", "D2N", "D3C", "D3N", "D4C", "D4N", "D5C", "D5N")
 RECORD_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS]))
 
-#: A body is parsed as the only field of the only element of an array. Text after the end of
-#: the body's own array then breaks the JSON around it, where alone it would be ignored.
-_WRAPPED = T.ArrayType(T.StructType([T.StructField("body", RECORD_SCHEMA)]))
+#: A body is parsed twice: as the only field of the only element of an array, and as the only element
+#: of an array. Text after the end of the body's own array breaks at least one of them, where alone it would be ignored.
+_AS_FIELD = T.ArrayType(T.StructType([T.StructField("body", RECORD_SCHEMA)]))
+_AS_ELEMENT = T.ArrayType(T.StringType())
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 ACCEPTED_STATUS = 200
 
@@ -25,8 +27,9 @@ ACCEPTED_STATUS = 200
 def parsed_records(body: Column | str = "body") -> Column:
     """The body parsed as an array of records, or null when it does not parse."""
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(F.concat(F.lit('[{"body":'), b, F.lit("}]")), _WRAPPED)
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["body"])
+    field = F.from_json(F.concat(F.lit('[{"body":'), b, F.lit("}]")), _AS_FIELD, _STRICT)
+    element = F.from_json(F.concat(F.lit("["), b, F.lit("]")), _AS_ELEMENT, _STRICT)
+    return F.when((F.size(field) == 1) & (F.size(element) == 1), F.get(field, F.lit(0))["body"])
 
 
 def is_array_of_objects(body: Column, parsed: Column) -> Column:

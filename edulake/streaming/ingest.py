@@ -12,23 +12,21 @@ micro-batch changes nothing:
   response, rewritten per address; rejected responses go to a quarantine table;
 * ``fetch_health_stream`` - API fetches per hour and status.
 
-Registry updates merge the micro-batch with the stored rows of only the keys it
-touches, cut the lineage with ``checkpoint()`` (so the stored rows are read before
-they are replaced), and overwrite just those keys' partitions. Rows of one landing or
-one response may arrive in any order and any split into batches.
+Registries are keyed tables (:mod:`edulake.sinks.keyed`): a micro-batch rewrites only the buckets
+that it touches, and a stop at any moment loses and doubles nothing. Rows of one landing or one
+response may arrive in any order and any split into batches. All jobs write in the format that they are given.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edulake.functions.scalars import file_region, file_year
 from edulake.lake import checkpoint_root
-from edulake.sinks.layers import path_exists, read_path, store_schema, stored_schema, write_table
+from edulake.sinks.keyed import KeyedTable
+from edulake.sinks.layers import write_table
 from edulake.sources import payloads as pl
 
 
@@ -60,70 +58,60 @@ def _run(query: StreamingQuery) -> None:
 # -- append-only bronze -----------------------------------------------------------------------
 
 
-def teacher_bronze_stream(stream: DataFrame, bronze_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def teacher_bronze_stream(stream: DataFrame, bronze_path: str, checkpoint: str, every: str | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Append census rows to bronze with region and file year from ``source_file``, exactly once.
 
     ``every``: ``None`` processes the input present now and stops; an interval such as
     ``"5 minutes"`` keeps the query running. The same holds for the jobs below.
     """
     out = stream.withColumn("regiao", file_region("source_file")).withColumn("ano_arquivo", file_year("source_file"))
-    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path)
+    writer = out.writeStream.format(fmt).option("checkpointLocation", checkpoint).option("path", bronze_path)
     return _trigger(writer, every).start()
 
 
 # -- keyed registries -----------------------------------------------------------------------
 
 
-def _merge_into(batch: DataFrame, table_path: str, key: str, choose: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace, per ``key`` present in ``batch``, the stored rows with ``choose(stored + batch)``."""
-    spark = batch.sparkSession
-    if path_exists(spark, table_path) and stored_schema(spark, table_path) is not None:
-        keys = batch.select(key).distinct()
-        stored = read_path(spark, table_path).join(keys, key, "left_semi")
-        merged = choose(stored.unionByName(batch.select(*stored.columns)))
-    else:
-        merged = choose(batch)
-    merged = merged.checkpoint(eager=True)
-    writer = merged.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key)
-    writer.save(table_path)
-    if stored_schema(spark, table_path) is None:
-        store_schema(merged, table_path, [key])
-
-
 LANDING_COLUMNS = ("member_id", "archive_path", "member_path", "parent_member", "depth", "is_dir", "size_bytes", "landed_at")
 
 
 def _latest_landing(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("archive_key")
-    latest = rows.withColumn("__max", F.max("landed_at").over(w)).filter(F.col("landed_at") == F.col("__max")).drop("__max")
-    return latest.dropDuplicates(["member_id"])
+    latest = rows.groupBy("archive_path").agg(F.max("landed_at").alias("landed_at"))
+    return rows.join(latest, ["archive_path", "landed_at"], "left_semi").dropDuplicates(["member_id"])
 
 
-def landing_registry_stream(stream: DataFrame, registry_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def landing_registry(spark: SparkSession, path: str, fmt: str = "parquet") -> KeyedTable:
+    return KeyedTable(spark, path, "archive_path", fmt)
+
+
+def landing_registry_stream(stream: DataFrame, registry_path: str, checkpoint: str, every: str | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Keep, per archive, the member rows of its latest landing, as listings stream in."""
-    keyed = stream.select(*LANDING_COLUMNS, F.sha2(F.col("archive_path"), 256).alias("archive_key"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(batch.sparkSession)
-        _merge_into(batch, registry_path, "archive_key", _latest_landing)
+        landing_registry(batch.sparkSession, registry_path, fmt).upsert(batch, checkpoint, batch_id, _latest_landing)
 
-    return _trigger(keyed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), every).start()
+    writer = stream.select(*LANDING_COLUMNS).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start()
 
 
 PAYLOAD_COLUMNS = ("url", "request_id", "fetched_at", "record_no", "V", "D1C", "D3N", "D4N", "D5N")
 
 
 def _latest_payload(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy("url_key")
-    best = F.max(F.struct("fetched_at", "request_id")).over(w)
-    chosen = rows.withColumn("__best", best).filter(
-        (F.col("fetched_at") == F.col("__best.fetched_at")) & (F.col("request_id") == F.col("__best.request_id"))
-    )
-    return chosen.drop("__best").dropDuplicates(["request_id", "record_no"])
+    latest = rows.groupBy("url").agg(F.max(F.struct("fetched_at", "request_id")).alias("best"))
+    return rows.join(latest.select("best.request_id"), "request_id", "left_semi").dropDuplicates(["request_id", "record_no"])
+
+
+def payload_records_table(spark: SparkSession, path: str, fmt: str = "parquet") -> KeyedTable:
+    return KeyedTable(spark, path, "url", fmt)
+
+
+def rejected_payloads_table(spark: SparkSession, path: str, fmt: str = "parquet") -> KeyedTable:
+    return KeyedTable(spark, path, "request_id", fmt)
 
 
 def payload_records_stream(
-    stream: DataFrame, records_path: str, quarantine_path: str, checkpoint: str, every: str | None = None
+    stream: DataFrame, records_path: str, quarantine_path: str, checkpoint: str, every: str | None = None, fmt: str = "parquet"
 ) -> StreamingQuery:
     """Keep, per url, the records of its latest accepted response; quarantine the rest.
 
@@ -134,22 +122,20 @@ def payload_records_stream(
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
         flagged = pl.with_acceptance(batch).checkpoint(eager=True)
-        rejected = flagged.filter(~F.col("accepted")).select("request_id", "url", "http_status", "reason")
-        rejected = rejected.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (rejected.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").save(quarantine_path))
+        rejected_payloads_table(spark, quarantine_path, fmt).upsert(
+            pl.rejected_of(flagged), checkpoint, batch_id, lambda rows: rows.dropDuplicates(["request_id"])
+        )
         accepted = flagged.filter(F.col("accepted"))
         records = accepted.select("url", "request_id", "fetched_at", F.posexplode_outer("records").alias("record_no", "r")).select(
             "url", "request_id", "fetched_at", F.col("record_no").cast("int").alias("record_no"),
             *[F.col(f"r.{f}").alias(f) for f in ("V", "D1C", "D3N", "D4N", "D5N")],
-            F.sha2(F.col("url"), 256).alias("url_key"),
         )
-        _merge_into(records, records_path, "url_key", _latest_payload)
+        payload_records_table(spark, records_path, fmt).upsert(records, checkpoint, batch_id, _latest_payload)
 
     return _trigger(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), every).start()
 
 
-def fetch_health_stream(stream: DataFrame, table_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def fetch_health_stream(stream: DataFrame, table_path: str, checkpoint: str, every: str | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Fetches per hour (aligned to the hour, by ``fetched_at``) and response status.
 
     Complete output mode: each micro-batch rewrites the whole (small) table of hourly
@@ -161,7 +147,7 @@ def fetch_health_stream(stream: DataFrame, table_path: str, checkpoint: str, eve
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(batch.sparkSession)
-        write_table(batch.checkpoint(eager=True), table_path)
+        write_table(batch.checkpoint(eager=True), table_path, fmt)
 
     writer = out.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
     return _trigger(writer, every).start()

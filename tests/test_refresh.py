@@ -45,6 +45,12 @@ def test_restart_after_any_write_ends_like_a_clean_run(spark, sf0001):
     assert all(r.same and r.clean_rows == r.restarted_rows for r in rows)
 
 
+def test_the_chosen_format_reaches_every_write(spark, sf0001):
+    rows = refresh.refresh_in_chosen_format(spark, sf0001).collect()
+    assert {r.job for r in rows} >= {spec.name for spec in refresh.GOLD_JOBS} | {"payload_stream_ingest"}
+    assert [r for r in rows if r.format != "orc" or not r.same] == []
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.sampled_from(["1", "2", "9", "x", " 1", "Total", "Frequenta escola ou creche", ""])), max_size=40))
 def test_decoding_keeps_every_row(spark, values):

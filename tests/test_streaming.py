@@ -69,7 +69,8 @@ def test_registry_survives_stop_and_restart(spark, sf001, table):
     _stage(paths, source, [0, 2])
     run_once()
     run_once()
-    result = ingest.read_path(spark, out)
+    table_of = ingest.landing_registry if table == "landing_files" else ingest.payload_records_table
+    result = table_of(spark, out).read()
     name = "landing_stream_ingest" if table == "landing_files" else "payload_stream_ingest"
     cols = ingest.LANDING_COLUMNS if table == "landing_files" else ingest.PAYLOAD_COLUMNS
     assert_same_bag(result.select(*cols), sf001, reference_sql("streaming", name))

@@ -40,7 +40,7 @@ def test_older_landing_arriving_late_is_ignored(spark):
     out = os.path.join(scratch, "registry")
     stream = ingest.stream_folder(spark, os.path.join(scratch, "in"), "t-*.parquet", schema, files_per_batch=1)
     ingest.run_to_end(ingest.landing_registry_stream(stream, out, os.path.join(scratch, "ckpt")))
-    rows = sorted(r.member_id for r in ingest.read_path(spark, out).collect())
+    rows = sorted(r.member_id for r in ingest.landing_registry(spark, out).read().collect())
     assert rows == [3, 4]
 
 
@@ -57,7 +57,7 @@ def test_older_response_arriving_late_is_ignored(spark):
     out = os.path.join(scratch, "records")
     stream = ingest.stream_folder(spark, os.path.join(scratch, "in"), "t-*.parquet", schema, files_per_batch=1)
     ingest.run_to_end(ingest.payload_records_stream(stream, out, os.path.join(scratch, "quarantine"), os.path.join(scratch, "ckpt")))
-    rows = [(r.request_id, r.record_no, r.V) for r in ingest.read_path(spark, out).collect()]
+    rows = [(r.request_id, r.record_no, r.V) for r in ingest.payload_records_table(spark, out).read().collect()]
     assert rows == [(2, 0, "new")]
-    rejected = [r.request_id for r in ingest.read_path(spark, os.path.join(scratch, "quarantine")).collect()]
+    rejected = [r.request_id for r in ingest.rejected_payloads_table(spark, os.path.join(scratch, "quarantine")).read().collect()]
     assert rejected == [3]

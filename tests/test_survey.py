@@ -37,11 +37,14 @@ def test_acceptance_reasons(spark):
         (10, 6407, "u5", 200, '[{"V":"1"}]]'),
         (11, 6407, "u5", 200, '[{"V":"1"}]}'),
         (12, 6407, "u5", 200, '[{"V":"1"}]},{"body":[]'),
+        (14, 6407, "u5", 200, '[{"V":"1"}],"x":1'),
+        (15, 6407, "u5", 200, "[{'V':'1'}]"),
+        (16, 6407, "u5", 200, '[{"V":NaN}]'),
         (13, 6407, "u5", 200, ' [{"V":"1", "other":{"x":[1]}}, {}] '),
     ]
     df = spark.createDataFrame(rows, "request_id long, table_code int, url string, http_status int, body string")
     got = {r.request_id: r.reason for r in pl.quarantine(df).collect()}
-    assert got == {2: "status", 3: "empty", 4: "unparsable", 5: "unparsable", 6: "unparsable", 7: "empty", **dict.fromkeys((9, 10, 11, 12), "unparsable")}
+    assert got == {2: "status", 3: "empty", 4: "unparsable", 5: "unparsable", 6: "unparsable", 7: "empty", **dict.fromkeys((9, 10, 11, 12, 14, 15, 16), "unparsable")}
 
 
 def test_latest_fetch_ignores_later_failures(spark):
