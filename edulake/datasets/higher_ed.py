@@ -45,6 +45,25 @@ STUDENT_RENAMES = {
     2017: {"CO_ALUNO": "ID_ALUNO", "TP_DEFICIENCIA": "IN_DEFICIENCIA", "IN_TGD_AUTISMO_INFANTIL": "IN_TGD_AUTISMO", "CO_OCDE": "CO_CINE_ROTULO"}
 }
 
+# Readable name -> coded column, students.
+STUDENT_READABLE_NAMES = {
+    "Categoria_Administrativa": "TP_CATEGORIA_ADMINISTRATIVA",
+    "Organizacao_Academica": "TP_ORGANIZACAO_ACADEMICA",
+    "Turno": "TP_TURNO",
+    "Grau_Academico": "TP_GRAU_ACADEMICO",
+    "Modalidade_Ensino": "TP_MODALIDADE_ENSINO",
+    "Nivel_Academico": "TP_NIVEL_ACADEMICO",
+    "Cor_Raca": "TP_COR_RACA",
+    "Sexo": "TP_SEXO",
+    "Idade": "NU_IDADE",
+    "Nacionalidade": "TP_NACIONALIDADE",
+    "Tem_Deficiencia": "IN_DEFICIENCIA",
+    "Situacao": "TP_SITUACAO",
+    "Ingressou_por_Vestibular": "IN_INGRESSO_VESTIBULAR",
+    "Ingressou_por_Enem": "IN_INGRESSO_ENEM",
+    "Apoio_Social": "IN_APOIO_SOCIAL",
+}
+
 FACULTY_LAYOUT = (
     "NU_ANO_CENSO", "CO_IES", "TP_CATEGORIA_ADMINISTRATIVA", "TP_ORGANIZACAO_ACADEMICA", "CO_DOCENTE_IES", "ID_DOCENTE",
     "TP_SITUACAO", "TP_ESCOLARIDADE", "TP_REGIME_TRABALHO", "TP_SEXO", "NU_ANO_NASCIMENTO", "NU_IDADE", "TP_COR_RACA",

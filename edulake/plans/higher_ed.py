@@ -26,7 +26,7 @@ from edulake.functions.scalars import age_band, file_year, to_integer, year_to_d
 from edulake.lake import BRONZE, CHECKS, default_lake
 from edulake.operators.fill import SENTINEL, fill_sentinel
 from edulake.operators.quality import DataCheckError
-from edulake.operators.shape import align_schema
+from edulake.operators.shape import align_schema, copy_columns
 from edulake.plans.job import JobContext, JobSpec, run_job
 from edulake.sources.raw import read_raw
 
@@ -141,6 +141,11 @@ def decode_student_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("source_file", "CO_IES", category(file_year("source_file")).alias("Categoria_Administrativa"))
 
 
+def readable_student_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment rows with copies of their coded columns under readable names beside the originals."""
+    return copy_columns(read_raw(spark, data_dir, "student_records"), he.STUDENT_READABLE_NAMES)
+
+
 def decode_faculty_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faculty coded answers as labels (no sentinel: null stays null)."""
     raw = read_raw(spark, data_dir, "faculty_records")
