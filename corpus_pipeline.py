@@ -1,10 +1,10 @@
 """From raw documents to packed training tokens, in five stages.
 
 Each stage takes what the one before it kept and is written as Parquet, so a lost executor
-or a stopped job costs one stage at most. All stages but the last return the columns of
-``documents``.
+costs one stage at most. A run that is given the folder of a stopped one goes on after its last whole
+stage. All stages but the last return the columns of ``documents``.
 
-    spark-submit corpus_pipeline.py <data folder>
+    spark-submit corpus_pipeline.py <data folder> [<folder of the run>]
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edulake.lake import checkpoint_root
 from edulake.llm import decontamination, quality_rules, simhash, source_mix, token_files
 from edulake.llm.batches import read_documents
+from edulake.sinks.layers import list_names, path_exists
 from edulake.sources.raw import read_raw
 
 
@@ -54,15 +55,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` in ``sf_dir`` and return the last one's rows."""
-    docs, folder = read_documents(spark, sf_dir), f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` in ``sf_dir`` and return the last one's rows.
+
+    Their results are kept in ``folder``, by default a new one below the shared checkpoint folder.
+    """
+    docs, folder = read_documents(spark, sf_dir), folder or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        tried = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith(f"{number}-")]
+        path = next((path for path in tried if path_exists(spark, f"{path}/_SUCCESS")), None)
+        if path is None:
+            path = f"{folder}/{number}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
 
 if __name__ == "__main__":
-    run(SparkSession.builder.getOrCreate(), sys.argv[1]).show()
+    run(SparkSession.builder.getOrCreate(), *sys.argv[1:3]).show()

@@ -153,9 +153,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated documents."""
-    bad = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    """``docs`` without contaminated documents.
+
+    Null and empty texts and repeated rows stay unless contaminated, an empty benchmark drops nothing,
+    and other columns keep their values whatever their names.
+    """
+    bad = contamination(docs, benchmark).where("contaminated").select("doc_id", "text_hash")
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return docs.select(F.struct("*").alias("row")).join(bad, same, "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

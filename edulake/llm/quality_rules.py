@@ -155,6 +155,14 @@ def within_bands(found: dict[str, np.ndarray], texts: list[bytes], languages: li
     return found["has_letters"] & fits & (found["byte_share"] <= byte_share) & (found["token_entropy"] >= entropy)
 
 
+def _judged(part: pa.RecordBatch, tokenizer_dir: str | None) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Counts and measures of the rows, and whether each fails the simple counts and is kept."""
+    texts = as_bytes(part["text"])
+    found = text_counts(texts, tokenizer_path(PIECE_BPE, tokenizer_dir))
+    failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+    return found, failed, ~failed & within_bands(found, texts, part["lang"].to_pylist())
+
+
 def quality(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Counts, measures and verdict of every row of ``docs``.
 
@@ -167,11 +175,8 @@ def quality(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            texts = as_bytes(part["text"])
-            found = text_counts(texts, tokenizer_path(PIECE_BPE, tokenizer_dir))
-            failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-            fits = within_bands(found, texts, part["lang"].to_pylist())
-            columns = [part["doc_id"], part["text_hash"], *(pa.array(found[c]) for c in names), pa.array(failed), pa.array(~failed & fits)]
+            found, failed, kept = _judged(part, tokenizer_dir)
+            columns = [part["doc_id"], part["text_hash"], *(pa.array(found[c]) for c in names), pa.array(failed), pa.array(kept)]
             yield pa.record_batch(columns, names=[*("doc_id", "text_hash"), *names, "base_failed", "kept"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text", F.col("lang").cast("string"))
@@ -179,10 +184,19 @@ def quality(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``docs`` without the rows that :func:`quality` rejects."""
-    bad = quality(docs, tokenizer_dir).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(bad, same, "left_anti")
+    """``docs`` without the rows that :func:`quality` rejects.
+
+    Rows pass through the same step that judges them, so no shuffle is needed. Repeated rows stay or go
+    together, null and empty texts go, and other columns keep their values whatever their names.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(map(pa.RecordBatch.from_struct_array, (batch["row"] for batch in batches))):
+            _, _, kept = _judged(part, tokenizer_dir)
+            yield pa.record_batch([part.filter(pa.array(kept)).to_struct_array()], names=["row"])
+
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(run, rows.schema).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

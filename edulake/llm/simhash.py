@@ -161,10 +161,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     found = near_duplicates(docs, words)
     group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     kept = found.groupBy("component_id", group.alias("unnamed_group")).agg(F.min(rank).alias("kept"))
-    kept = kept.select("kept.*").select(F.coalesce("doc_id", F.lit(0)).alias("_kept_id"), _row_hash("text_hash").alias("_kept_hash"))
-    rows = docs.withColumns({"_kept_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_kept_hash": _row_hash(F.xxhash64("text"))})
+    kept = kept.select("kept.*").select(F.coalesce("doc_id", F.lit(0)).alias("kept_id"), _row_hash("text_hash").alias("kept_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("kept_id"), _row_hash(F.xxhash64("text")).alias("kept_hash"))
     # The join and the removal of repeated rows share one shuffle of the texts.
-    return rows.join(kept, ["_kept_id", "_kept_hash"], "left_semi").dropDuplicates(["_kept_id", "_kept_hash"]).select(*docs.columns)
+    return rows.join(kept, ["kept_id", "kept_hash"], "left_semi").dropDuplicates(["kept_id", "kept_hash"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

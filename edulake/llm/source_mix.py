@@ -133,10 +133,10 @@ def _place(seed: int) -> Column:
 
 
 def mix(docs: DataFrame, sources: Column, weights: Sequence[float] = WEIGHTS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """``docs`` with the mix's decision for each row, and the quotas.
+    """The mix's decision for each row of ``docs``, and the quotas.
 
     ``sources`` is an array column with the names of a row's sources; a null in it is a source
-    of its own. Added columns: ``_size`` (words) and ``_copies`` (how often the mix takes the
+    of its own. Columns: ``row`` (the row of ``docs``), ``size`` (words) and ``copies`` (how often the mix takes the
     document, none to ``MAX_COPIES`` times). The quotas have ``source``, ``source_size`` and
     ``target``. An empty array belongs to no source and is not taken.
     """
@@ -157,11 +157,11 @@ def mix(docs: DataFrame, sources: Column, weights: Sequence[float] = WEIGHTS, se
     by_place = sized.groupBy("key", "place").agg(F.sum("size").alias("size")).join(wanted.where("rest > 0"), "key")
     middle = F.sum("size").over(Window.partitionBy("key").orderBy("place")) - F.col("size") / 2
     ends = {r.key: r.end for r in by_place.withColumn("middle", middle).where("middle <= rest").groupBy("key").agg(F.max("place").alias("end")).collect()}
-    plan = spark.createDataFrame(_table(_key=list(whole), _whole=[c for c, _ in whole.values()], _end=[ends.get(k, -1) for k in whole]))
-    marked = docs.withColumns({"_key": key, "_place": _place(seed), "_size": word_count(F.col("text"))}).join(plan, "_key", "left")
-    copies = F.coalesce(F.col("_whole") + (F.col("_place") <= F.col("_end")).cast("long"), F.lit(0))
+    plan = spark.createDataFrame(_table(key=list(whole), whole=[c for c, _ in whole.values()], end=[ends.get(k, -1) for k in whole]))
+    marked = docs.select(F.struct("*").alias("row"), key.alias("key"), _place(seed).alias("place"), word_count(F.col("text")).alias("size")).join(plan, "key", "left")
+    copies = F.coalesce(F.col("whole") + (F.col("place") <= F.col("end")).cast("long"), F.lit(0))
     quotas = pa.table({"source": pa.array(list(targets), pa.string()), "source_size": pa.array([sizes[s] for s in targets], pa.int64()), "target": pa.array(list(targets.values()), pa.float64())})
-    return marked.withColumn("_copies", copies).drop("_key", "_place", "_whole", "_end"), spark.createDataFrame(quotas)
+    return marked.select("row", "size", copies.alias("copies")), spark.createDataFrame(quotas)
 
 
 def _table(**columns: list) -> pa.Table:
@@ -170,14 +170,17 @@ def _table(**columns: list) -> pa.Table:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as it is taken."""
+    """``docs`` as the mix takes them: each row as often as it is taken.
+
+    A null source is a source of its own. Null and empty texts have no words and are taken like others.
+    Repeated rows are taken equally often, an empty table gives no rows, and other columns keep their values whatever their names.
+    """
     marked, _ = mix(docs, F.array(F.col("source")))
-    return marked.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return marked.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, source target and words taken of every document."""
     marked, quotas = mix(read_documents(spark, data_dir).select("doc_id", "text", "source"), F.array(F.col("source")))
-    quotas = quotas.withColumnRenamed("source", "_source")
-    found = marked.join(quotas, F.col("source").eqNullSafe(F.col("_source")))
-    return found.select("doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("_copies")).alias("taken"))
+    found = marked.join(quotas, F.col("row.source").eqNullSafe(F.col("source")))
+    return found.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -40,21 +40,21 @@ def test_sources_come_near_their_targets(spark):
     assert [tuple(r) for r in sorted(found, key=str)] == [tuple(r) for r in sorted(source_mix.mix(docs.repartition(3), F.array(F.col("source")))[0].collect(), key=str)]
     taken = defaultdict(int)
     for r in found:
-        assert r._size == len((r.text or "").split())
-        assert 0 <= r._copies <= 2
-        taken[r.source] += r._size * r._copies
+        assert r.size == len((r.row.text or "").split())
+        assert 0 <= r.copies <= 2
+        taken[r.row.source] += r.size * r.copies
     for q in quotas.collect():
         assert abs(taken[q.source] - q.target) <= 201
     mixed = source_mix.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.count() == sum(r._copies for r in found)
+    assert mixed.count() == sum(r.copies for r in found)
 
 
 def test_overlapping_sources_share_documents(spark):
     rows = [(i, "w " * 10, s) for i, s in enumerate([["a"], ["a", "b"], ["b", "a", "a"], ["c"], []] * 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, names array<string>")
     marked, quotas = source_mix.mix(docs, F.col("names"))
-    taken = marked.groupBy(F.size("names").alias("n")).agg(F.sum(F.col("_size") * F.col("_copies")).alias("words")).collect()
+    taken = marked.groupBy(F.size("row.names").alias("n")).agg(F.sum(F.col("size") * F.col("copies")).alias("words")).collect()
     assert next(r.words for r in taken if r.n == 0) == 0
     assert sum(r.words for r in taken) == pytest.approx(sum(q.target for q in quotas.collect()), abs=20)
 
