@@ -210,7 +210,7 @@ def byte_cache(path: str) -> TokenCache:
 
 
 def _new_byte_cache(path: str) -> TokenCache:
-    return TokenCache(_ByteEncoder(path), limit=64_000_000)
+    return TokenCache(_ByteEncoder(path), limit=30_000_000)
 
 
 def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
