@@ -41,6 +41,8 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         starts = [*np.flatnonzero(np.diff(part, prepend=-1)), batch.num_rows]
         for a, b in zip(starts, starts[1:]):
             yield batch.slice(a, b - a)
+    # Python workers live on after their task, so they give back what it needed.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:
