@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import re
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +102,52 @@ SENTENCES = {
     "reserved": "All rights reserved",
 }
 
+#: Titles by which projects name their licence.
+TITLES = {
+    "MIT License": "MIT",
+    "Apache License 2.0": "Apache-2.0",
+    "Apache License, Version 2.0": "Apache-2.0",
+    "Apache 2.0 License": "Apache-2.0",
+    "BSD 2-Clause License": "BSD-2-Clause",
+    "BSD 3-Clause License": "BSD-3-Clause",
+    "GNU General Public License v2.0": "GPL-2.0-only",
+    "GNU General Public License v3.0": "GPL-3.0-only",
+    "GNU Lesser General Public License v3.0": "LGPL-3.0-only",
+    "GNU Affero General Public License v3.0": "AGPL-3.0-only",
+    "Mozilla Public License 2.0": "MPL-2.0",
+    "ISC License": "ISC",
+}
+#: How a project's description may go on after the title; the file may be a link.
+_SEE_FILE = ["", *(f" - see the {file} file for details" for file in ("LICENSE", "LICENSE.md", "[LICENSE](LICENSE)", "[LICENSE.md](LICENSE.md)"))]
+
+#: First lines of full licence texts.
+HEADINGS = {
+    "Apache License Version 2.0, January 2004": "Apache-2.0",
+    "GNU General Public License Version 2, June 1991": "GPL-2.0-only",
+    "GNU General Public License Version 3, 29 June 2007": "GPL-3.0-only",
+    "GNU Lesser General Public License Version 2.1, February 1999": "LGPL-2.1-only",
+    "GNU Lesser General Public License Version 3, 29 June 2007": "LGPL-3.0-only",
+    "GNU Affero General Public License Version 3, 19 November 2007": "AGPL-3.0-only",
+    "Mozilla Public License Version 2.0": "MPL-2.0",
+}
+
+#: Names that a tag in a source file may give.
+TAGS = (
+    "0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 "
+    "EPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only "
+    "LGPL-3.0-or-later MIT MPL-2.0 Unlicense Zlib"
+).split()
+
+#: Sentences that name a licence by themselves, and the licence.
+_NAMING = (
+    {f"This project is licensed under the {title}{rest}": name for title, name in TITLES.items() for rest in _SEE_FILE}
+    | HEADINGS
+    | {f"SPDX-License-Identifier: {name}": name for name in TAGS}
+)
+SENTENCES |= {sentence: sentence for sentence in _NAMING}
+
 #: Licence by sequence of sentences.
-RULES = {
+RULES = {(sentence,): name for sentence, name in _NAMING.items()} | {
     ("mit-grant", "mit-notice", "mit-as-is"): "MIT",
     ("mit-grant", "mit-notice"): "MIT",
     ("mit-line",): "MIT",
@@ -133,8 +179,9 @@ RULES = {
     ("reserved",): "all rights reserved",
 }
 
-#: Marks before white space, list numbers, and blank lines end a sentence. A single line break may do so.
-_SENTENCE_END = r"[.:;!?]+(?=\s|$)|\n\s*\n"
+#: Marks before white space, list numbers, and blank lines end a sentence, but not the mark after a tag's key. A
+#: single line break may end one.
+_SENTENCE_END = r"(?<!spdx-license-identifier)[.:;!?]+(?=\s|$)|\n\s*\n"
 _END, _LINE = "\x01", "\x02"
 
 
@@ -143,10 +190,14 @@ def normalised(sentence: str) -> str:
 
 
 def _sentence_pattern() -> str:
-    """Finds any known sentence between two ends, the longest first; its words may stand on several lines."""
-    written = sorted(map(normalised, SENTENCES.values()), key=len, reverse=True)
-    name = f"[a-z0-9 {_END}{_LINE}]{{1,200}}?"
-    patterns = (name.join(part.replace(" ", f"[ {_LINE}]+") for part in w.split(HOLDER)) for w in written)
+    """Finds any known sentence between two ends, the longest first; its words may stand on several lines.
+
+    Sentences with the same first word are tried together, as most texts hold none of these words.
+    """
+    name, gap = f"[a-z0-9 {_END}{_LINE}]{{1,200}}?", f"[ {_LINE}]+"
+    written = sorted((normalised(s).split(" ", 1) for s in SENTENCES.values()), key=lambda s: (s[0], -len(s[1])))
+    rest = lambda text: name.join(part.replace(" ", gap) for part in text.split(HOLDER))
+    patterns = (f"{first}{gap}(?:{'|'.join(rest(s) for _, s in group)})" for first, group in groupby(written, lambda s: s[0]))
     return f"[{_END}{_LINE}] ?({'|'.join(patterns)})(?= ?[{_END}{_LINE}])"
 
 

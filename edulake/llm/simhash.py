@@ -6,9 +6,9 @@ pairs of fingerprints within ``MAX_BITS`` bits:
 1. Cut each fingerprint into 32 segments of two bits and count the set bits of each.
    The Manhattan distance between two such vectors is never more than the number of
    differing bits.
-2. Join the vectors on a grid. The segments form six groups. Vectors at distance three
-   or less agree in at least three whole groups, so they share a cell in at least one
-   of the twenty ways to choose three groups.
+2. Join the vectors on a grid. The segments form ``GROUPS`` groups. Vectors at distance three
+   or less differ in at most three groups, so they share a cell in at least one of the ways to
+   choose all groups but three.
 3. Keep pairs within the Manhattan distance, then compare the bits themselves.
 
 Equal fingerprints are joined as one, however many documents have them. The number of
@@ -35,6 +35,9 @@ MAX_BITS = 3
 HASH_SEED = 42
 
 SEGMENTS = 32
+#: Six groups place each fingerprint in 20 cells, and unrelated ones share a cell about 3 times in a million pairs.
+#: Twelve place it in 220 cells and compare some 200 times fewer pairs, which pays from about a hundred million
+#: fingerprints on. The pairs found are the same.
 GROUPS = 6
 _EVEN_BITS = 0x5555555555555555
 _BYTE_LOWS = np.uint64(0x0101010101010101)
@@ -105,20 +108,20 @@ def segment_counts(fingerprint: Column) -> Column:
     return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
-def _grid_masks() -> list[int]:
-    """The bits of the segments in each choice of half the groups."""
-    cuts = [round(SEGMENTS * g / GROUPS) for g in range(GROUPS + 1)]
+def _grid_masks(n_groups: int) -> list[int]:
+    """The bits of the segments in each choice of all groups but ``MAX_BITS``."""
+    cuts = [round(SEGMENTS * g / n_groups) for g in range(n_groups + 1)]
     groups = [sum(3 << (2 * s) for s in range(a, b)) for a, b in zip(cuts, cuts[1:])]
-    return [_signed(sum(chosen)) for chosen in combinations(groups, GROUPS - MAX_BITS)]
+    return [_signed(sum(chosen)) for chosen in combinations(groups, n_groups - MAX_BITS)]
 
 
-def near_pairs(prints: DataFrame) -> DataFrame:
+def near_pairs(prints: DataFrame, groups: int = GROUPS) -> DataFrame:
     """Pairs ``a`` < ``b`` of the distinct longs in ``fingerprint`` that differ in at most ``MAX_BITS`` bits.
 
-    A pair can appear more than once.
+    A pair can appear more than once. ``groups``, from 4 to 32, sets how fine the grid is (see :data:`GROUPS`).
     """
     points = prints.select("fingerprint", segment_counts(F.col("fingerprint")).alias("counts"))
-    cell = F.explode(F.array(*(F.struct(F.lit(n).alias("way"), F.col("counts").bitwiseAND(F.lit(m)).alias("cell")) for n, m in enumerate(_grid_masks()))))
+    cell = F.explode(F.array(*(F.struct(F.lit(n).alias("way"), F.col("counts").bitwiseAND(F.lit(m)).alias("cell")) for n, m in enumerate(_grid_masks(groups)))))
     placed = points.select("fingerprint", "counts", cell.alias("at")).select("at.way", "at.cell", "fingerprint", "counts")
     one, two = placed.alias("one"), placed.alias("two")
     apart = lambda name: F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"two.{name}")))
@@ -132,7 +135,7 @@ def near_pairs(prints: DataFrame) -> DataFrame:
     return one.join(two, near).select(F.col("one.fingerprint").alias("a"), F.col("two.fingerprint").alias("b"))
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, groups: int = GROUPS) -> DataFrame:
     """Every row of ``docs`` with its group of near copies.
 
     Columns: ``doc_id``, ``text_hash``, ``fingerprint`` (long) and ``component_id``, the
@@ -142,8 +145,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """
     prints = saved(fingerprint_documents(docs, words))
     points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_pairs(points)).withColumnRenamed("node", "fingerprint")
-    grouped = points.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    linked = connected_components(near_pairs(points, groups)).withColumnRenamed("node", "fingerprint")
+    grouped = points.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return prints.join(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "text_hash", "fingerprint", "component_id"
@@ -154,11 +157,11 @@ def _row_hash(text_hash: Column | str) -> Column:
     return F.xxhash64(F.col("doc_id").isNull(), text_hash)
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, groups: int = GROUPS) -> DataFrame:
     """``docs`` with one row of each group of near copies: the one with the smallest
     ``doc_id``, then the smallest text hash. Rows with a null ``doc_id`` come last."""
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    found = near_duplicates(docs, words)
+    found = near_duplicates(docs, words, groups)
     group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     kept = found.groupBy("component_id", group.alias("unnamed_group")).agg(F.min(rank).alias("kept"))
     kept = kept.select("kept.*").select(F.coalesce("doc_id", F.lit(0)).alias("kept_id"), _row_hash("text_hash").alias("kept_hash"))

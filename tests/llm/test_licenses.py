@@ -61,6 +61,24 @@ def test_other_licences_and_named_holders(spark):
     assert [found[i] for i in range(len(rows))] == [[name] for name in rows]
 
 
+def test_tags_titles_and_headings(spark):
+    """Made-up files and descriptions around the usual ways to name a licence."""
+    rows = [
+        ("// SPDX-License-Identifier: MIT\nint main();", ["MIT"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */\n#include <a.h>", ["GPL-2.0-or-later"]),
+        ("# SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("## License\n\nThis project is licensed under the Apache License 2.0 - see the [LICENSE.md](LICENSE.md) file for details\n", ["Apache-2.0"]),
+        ("   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\n   TERMS", ["Apache-2.0"]),
+        ("  GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0-only"]),
+        ("An SPDX-License-Identifier: tag names a licence.\nMIT\n", []),
+        ("It has an Apache License Version 2.0, January 2004 being its date.", []),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licenses.licences(docs).collect()}
+    assert [found[i] for i in range(len(rows))] == [want for _, want in rows]
+
+
 def test_every_rule_uses_known_sentences():
     assert {i for ids in licenses.RULES for i in ids} <= set(S)
     assert len({licenses.normalised(s) for s in S.values()}) == len(S)

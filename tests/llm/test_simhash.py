@@ -54,14 +54,15 @@ def test_groups_equal_brute_force(spark, rows):
     assert got == sorted(plain_groups(rows), key=key)
 
 
-def test_all_close_fingerprints_meet_on_the_grid(spark):
+@pytest.mark.parametrize("groups", [4, 6, 12])
+def test_all_close_fingerprints_meet_on_the_grid(spark, groups):
     rng = random.Random(1)
     centre = rng.getrandbits(64)
     prints = {centre, 0, 2**64 - 1}
     for _ in range(150):
         prints.add(centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))))
     signed = [p - 2**64 if p >> 63 else p for p in prints]
-    pairs = simhash.near_pairs(spark.createDataFrame([(p,) for p in signed], "fingerprint long")).distinct().collect()
+    pairs = simhash.near_pairs(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), groups).distinct().collect()
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 3}
     assert {tuple(r) for r in pairs} == want
 
