@@ -1,10 +1,11 @@
 """Personal data in documents: fixed patterns, and a labeller for what patterns miss.
 
 Patterns find e-mail and IP addresses, card numbers and international phone numbers. A
-conditional random field (:mod:`edulake.llm.crf`) adds names after a form of address, other
-phone numbers, identity numbers and secrets such as access tokens. It learns from a small
-table of labelled sentences built here by rule. It reads whole lines, in runs of at most
-``RUN_WORDS`` words. A span that it adds never overlaps one of a pattern.
+conditional random field (:mod:`edulake.llm.crf`) adds names, other phone numbers, identity
+numbers and secrets such as access tokens. It learns from a small table of labelled sentences
+built here by rule. There names follow a form of address or a word that introduces a person, such
+as "named" or "author:", so names without either are seldom found. A span that it adds never
+overlaps one of a pattern.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ PATTERN_KINDS = ("email", "ip", "card", "phone")
 LEARNT_KINDS = ("name", "local_phone", "identity", "secret")
 KINDS = PATTERN_KINDS + LEARNT_KINDS
 
-RUN_WORDS = 256
+#: Distinct word keys whose scores a worker keeps before it starts anew.
+KEPT_KEYS = 200_000
 
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -38,16 +40,15 @@ _DIGIT = re.compile("[0-9]")
 _SPACES = {c: " " for c in range(9, 14)}
 #: Between a key and its value written without a space, as in ``TOKEN=abc``.
 _CUT = re.compile(r"(?<=[^\W\d][=:])(?=[\w\"'])")
-_TRIM = "\"'`,;:()[]{}<>=*_|.!?"
+_TRIM = "\"'`,;:()[]{}<>=*_|.!?#$%&~^\\"
 
-#: What a learnt span must hold besides its label, with the text before it for a name.
+#: What a learnt span must hold besides its label.
 _PLAUSIBLE = {
-    "name": re.compile(r"(?:Mr|Mrs|Ms|Dr|Prof|Frau|Herr|Mme|Sra)\.?\s+(?=[^\W\d_a-z])"),
+    "name": re.compile(r"(?=[^\W\d_a-z])(?:[^\W\d_]|['’.\s-])+(?<=[^\W\d_A-Z])\Z"),
     "local_phone": re.compile(r"(?:[^0-9]*[0-9]){7,12}[^0-9]*\Z"),
     "identity": re.compile(r"(?:[^0-9]*[0-9]){9}[^0-9]*\Z"),
     "secret": re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[\w./+=-]{16,}\Z"),
 }
-_TITLE_CHARS = 6
 
 Span = tuple[str, int, int]
 
@@ -105,7 +106,7 @@ def labelled_sentences(seed: int = 7) -> list[tuple[list[str], list[str]]]:
         for _ in range(n):
             plain = pick(small) if rng.random() < 0.4 else word()
             mark = pick([".", ".", ",", "?", ";"]) if rng.random() < 0.3 else ""
-            shown = plain.capitalize() if start else plain
+            shown = plain.capitalize() if start or style > 0.8 and plain not in small and rng.random() < 0.6 else plain
             found.append(shown.upper() + "!!" if style < 0.06 else shown + pick(["***", "###", "$$$", "%%%"]) if style < 0.12 else shown + mark)
             start = mark in (".", "?")
         return found
@@ -117,7 +118,10 @@ def labelled_sentences(seed: int = 7) -> list[tuple[list[str], list[str]]]:
         "secret": lambda: [pick(['"%s"', "%s", "'%s'"]) % pick([token("0123456789abcdef", pick([32, 40, 64])), "sk_live_" + token("abcdefghjkmnpqrstuvwxyz23456789", 24), "AKIA" + token("ABCDEFGHJKLMNPQRSTUVWXYZ234567", 16), encoded(), signed()])],
     }
     templates = {
-        "name": ["Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Frau", "Herr", "Mme", "Sra."],
+        "name": [
+            "Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Frau", "Herr", "Mme", "Sra.",
+            "Name:", "Author:", "author:", "Contact:", "contact", "Signed:", "Regards,", "Sincerely,", "named",
+        ],
         "local_phone": ["", "call", "Call me at", "phone:", "Tel."],
         "identity": ["", "SSN", "SSN:", "social security number"],
         "secret": ["", "token =", "api_key =", "password:", "secret =", "api_key=", "API_KEY=", "token:"],
@@ -128,20 +132,30 @@ def labelled_sentences(seed: int = 7) -> list[tuple[list[str], list[str]]]:
         lambda: f"https://{word()}.com/{word()}/{digits(5)}", lambda: f"{word()}-{word()}", lambda: f"{word()}.{digits(2)}@{word()}.com", lambda: f"+{digits(1)}",
         lambda: f"{digits(3)}.{digits(3)}.{digits(2)}.{digits(3)}", lambda: word() * 3, lambda: f"Version {digits(1)}.{digits(1)}".split()[0],
     ]
+    # Capitals that are no names: after a sentence of one short word, repeated words, and headings.
+    capitals = [
+        lambda: [(pick(small) if rng.random() < 0.5 else token("abcdefghilmnoprstuvz", rng.randint(2, 4))).capitalize() + ".", word().capitalize()],
+        lambda: [word().capitalize()] * rng.randint(2, 6),
+        lambda: [word().capitalize(), word().capitalize() + pick([".", ",", ""])],
+    ]
     rows = []
-    for n in range(1500):
+    for n in range(3300):
         words = prose(rng.randint(0, 7))
         labels = ["other"] * len(words)
-        kind = (*LEARNT_KINDS, *[None] * 6)[n % 10]
+        kind = (*LEARNT_KINDS, "name", *[None] * 6)[n % 11]
         if kind:
             cue, found = pick(templates[kind]).split(), fill[kind]()
             while kind != "name" and rng.random() < 0.3:  # lists of such items
                 found[-1] += pick([",", ",", ";", ""])
                 found += fill[kind]()
+            if kind == "name" and rng.random() < 0.3:
+                found[-1] += pick([",", "."])
             words += cue + found
             labels += ["other"] * len(cue) + [kind] * len(found)
-        elif n % 20 < 8:
+        elif n % 11 < 7:
             words += [pick(ordinary)() for _ in range(rng.randint(1, 3))]
+        elif n % 11 < 10:
+            words += pick(capitals)()
         tail = prose(rng.randint(1, 7))
         words += [tail[0].lower(), *tail[1:]]
         rows.append((words, labels + ["other"] * (len(words) - len(labels))))
@@ -158,17 +172,47 @@ class Labeller:
 
     def __init__(self, crf: Crf):
         self._crf = crf
+        # What a label other than the first can gain at most by its moves from and to its neighbours.
+        gain = lambda moves: np.maximum(moves, 0).max(axis=0)
+        self._gain = gain(crf.moves - crf.moves[:, :1]) + gain((crf.moves - crf.moves[:1]).T)
+        self._clear()
+
+    def _clear(self) -> None:
         self._words = TokenCache(lambda words: [()] * len(words), note=self._number)
         self._keys: dict[tuple[str, str, str], int] = {}
-        self._scores: list[np.ndarray] = []
+        self._new: list[np.ndarray] = []
+        self._scores = np.zeros((0, 3, len(self._crf.labels)))
 
     def _number(self, word: str) -> int:
         key = word_key(word, self._crf.known)
         if key not in self._keys:
             self._keys[key] = len(self._keys)
-            self._scores.append(self._crf.key_scores(key))
+            self._new.append(self._crf.key_scores(key))
         return self._keys[key]
 
+    def _word_scores(self, words: list[str]) -> np.ndarray:
+        """Scores that each word gives to the word after it, itself and the word before it."""
+        if len(self._keys) > KEPT_KEYS:
+            self._clear()
+        rows = self._words.rows(words)
+        if self._new:
+            self._scores = np.concatenate([self._scores, self._new])
+            self._new = []
+        return self._scores[self._words.notes[rows]]
+
+    def _labels(self, scores: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        """The best label of each word; ``inner`` tells which have one before them in their line.
+
+        Lines are cut between two words that are ordinary whatever their neighbours are, which changes no label.
+        """
+        ordinary = (scores[:, :1] - scores > self._gain)[:, 1:].all(axis=1)
+        cut = ~inner
+        cut[1:] |= ordinary[1:] & ordinary[:-1]
+        starts = np.flatnonzero(cut)
+        sizes = np.diff(starts, append=len(scores))
+        open_runs = (sizes > 1) | ~ordinary[starts]
+        return self._crf.decode(scores, starts[open_runs], sizes[open_runs])
+
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """Kind, start and end of each span of each text, without marks around it."""
         lines = [(n, line) for n, text in enumerate(texts) for line in text.split("\n")]
@@ -183,9 +227,7 @@ class Labeller:
             words.append(row)
             count += len(row)
         flat = [w for row in words for w in row]
-        rows = self._words.rows(flat)
-        table = np.array(self._scores)
-        scores = table[self._words.notes[rows]]
+        scores = self._word_scores(flat)
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         heads = np.cumsum(sizes) - sizes
         total = scores[:, 1].copy()
@@ -194,9 +236,7 @@ class Labeller:
         after = np.flatnonzero(inner)
         total[after] += scores[after - 1, 0]
         total[after - 1] += scores[after, 2]
-        runs = -(-sizes // RUN_WORDS)
-        starts = np.repeat(heads - RUN_WORDS * (np.cumsum(runs) - runs), runs) + RUN_WORDS * np.arange(runs.sum())
-        labels = self._crf.decode(total, starts, np.diff(starts, append=len(flat)))
+        labels = self._labels(total, inner)
         found: list[list[Span]] = [[] for _ in texts]
         length = np.fromiter(map(len, flat), dtype=np.int64, count=len(flat)) + 1
         length[joined] -= 1
@@ -232,11 +272,7 @@ def _checked(text: str, kind: str, start: int, end: int) -> Span | None:
     left = text[start:end].lstrip(_TRIM)
     kept = left.rstrip(_TRIM.replace("=", "") if kind == "secret" else _TRIM)  # encoded keys may end in =
     start = end - len(left)
-    if kind == "name":
-        fits = any(m.end() == start for m in _PLAUSIBLE[kind].finditer(text, max(0, start - _TITLE_CHARS), start + 1))
-    else:
-        fits = _PLAUSIBLE[kind].match(kept)
-    return (kind, start, start + len(kept)) if kept and fits else None
+    return (kind, start, start + len(kept)) if _PLAUSIBLE[kind].match(kept) else None
 
 
 @lru_cache(maxsize=1)

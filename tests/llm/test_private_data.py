@@ -1,5 +1,6 @@
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -40,8 +41,8 @@ def crf():
 
 
 def test_held_out_sentences(crf):
-    """Sentences from another seed: nearly all private words are found, and hardly any other."""
-    found = wanted = right = 0
+    """Sentences from another seed: nearly all private words of each kind are found, and hardly any other."""
+    found, wanted, right = Counter(), Counter(), Counter()
     labeller = private_data.Labeller(crf)
     for words, labels in private_data.labelled_sentences(seed=123):
         text = " ".join(words)
@@ -49,9 +50,42 @@ def test_held_out_sentences(crf):
         starts = np.cumsum([0, *(len(w) + 1 for w in words)])
         truth = {(label, i) for i, label in enumerate(labels) if label != "other"}
         got = {(k, i) for k, a, b in spans for i in range(len(words)) if starts[i] < b and a < starts[i + 1] - 1}
-        found, wanted, right = found + len(got), wanted + len(truth), right + len(got & truth)
-    assert right / found > 0.97
-    assert right / wanted > 0.9
+        for count, spots in ((found, got), (wanted, truth), (right, got & truth)):
+            count.update(kind for kind, _ in spots)
+    assert right.total() / found.total() > 0.97
+    assert set(wanted) == set(private_data.LEARNT_KINDS)
+    assert all(right[kind] / wanted[kind] > 0.9 for kind in wanted)
+
+
+def test_names_without_a_title(crf):
+    """Made-up names and sentences."""
+    texts = ["Author: Helga Norberg wrote it.", "It was signed by a man named Torvald in june.", "Contact: Umberto Lindel, room 4", "Est. Berlin grew. The. Nordel is old. No. Aber"]
+    found = private_data.Labeller(crf).spans(texts)
+    assert [[text[a:b] for kind, a, b in spans if kind == "name"] for text, spans in zip(texts, found)] == [["Helga Norberg"], ["Torvald"], ["Umberto Lindel"], []]
+
+
+def test_cutting_lines_changes_no_label(crf):
+    """One long line of the training words in any order, decoded as a whole and in parts."""
+    words = [w for row, _ in private_data.labelled_sentences(seed=5) for w in row]
+    np.random.default_rng(3).shuffle(words)
+    labeller = private_data.Labeller(crf)
+    given = labeller._word_scores(words)
+    scores = given[:, 1].copy()
+    scores[1:] += given[:-1, 0]
+    scores[:-1] += given[1:, 2]
+    whole = crf.decode(scores, np.array([0]), np.array([len(words)]))
+    assert whole.any()
+    assert (labeller._labels(scores, np.arange(len(words)) > 0) == whole).all()
+
+
+def test_kept_scores_are_bounded(crf, monkeypatch):
+    """Made-up texts; results stay the same when the scores kept are dropped between them."""
+    texts = [" ".join(words) for words, _ in private_data.labelled_sentences(seed=9)[:60]]
+    want = private_data.Labeller(crf).spans(texts)
+    monkeypatch.setattr(private_data, "KEPT_KEYS", 20)
+    labeller = private_data.Labeller(crf)
+    assert [labeller.spans([text])[0] for text in texts] == want
+    assert len(labeller._keys) < 60
 
 
 def test_decoding_and_sums_equal_brute_force():
@@ -106,6 +140,7 @@ def test_neighbours_are_separate(crf):
         "call (555) 010-4477 (555) 010-9988 today": [("local_phone", "555) 010-4477"), ("local_phone", "555) 010-9988")],
         "SSN: 078-05-1120 078-05-1121 and more": [("identity", "078-05-1120"), ("identity", "078-05-1121")],
         f"token = {key} {key[::-1]} and more": [("secret", key), ("secret", key[::-1])],
+        f'word### token = "{key}"### and more': [("secret", key)],
     }
     found = private_data.Labeller(crf).spans(list(wanted))
     assert [[(k, text[a:b]) for k, a, b in spans] for text, spans in zip(wanted, found)] == list(wanted.values())
