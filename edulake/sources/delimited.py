@@ -6,6 +6,8 @@ by position, so a file whose columns come in another order would be silently mis
 group with that header as its schema (``enforceSchema=False`` makes Spark check every
 file's header against it), then stacks the groups by column name.
 
+A file may also be a folder of parts, as Spark writes one; each part has the header line.
+
 No type is inferred: codes such as ``000000`` or ``314E02`` stay text. An empty field
 reads as null; padding is kept.
 """
@@ -43,6 +45,18 @@ def header_names(line: str, sep: str = "|") -> tuple[str, ...]:
     return tuple(names)
 
 
+def _first_part(filesystem, path: str) -> str:
+    """``path``, or the first of its parts if it is a folder."""
+    from pyarrow import fs
+
+    if filesystem.get_file_info(path).type != fs.FileType.Directory:
+        return path
+    parts = [part.path for part in filesystem.get_file_info(fs.FileSelector(path)) if part.base_name.startswith("part-")]
+    if not parts:
+        raise FileNotFoundError(f"no parts in {path}")
+    return min(parts)
+
+
 def files_by_header(spark: SparkSession, root: str, files: Sequence[str], sep: str = "|", encoding: str = "UTF-8") -> dict[tuple[str, ...], list[str]]:
     """``files`` (relative to ``root``) grouped by the column names in their header lines.
 
@@ -54,7 +68,7 @@ def files_by_header(spark: SparkSession, root: str, files: Sequence[str], sep: s
             headers = []
             for file in pdf["file"]:
                 filesystem, path = filesystem_of(f"{root}/{file}")
-                with filesystem.open_input_stream(path) as stream, io.TextIOWrapper(stream, encoding, newline="\n") as text:
+                with filesystem.open_input_stream(_first_part(filesystem, path)) as stream, io.TextIOWrapper(stream, encoding, newline="\n") as text:
                     headers.append(text.readline())
             yield pdf.assign(header=headers)
 
@@ -96,7 +110,8 @@ def read_by_header(
             .schema(schema)
             .csv([f"{root}/{m}" for m in members])
         )
-        df = df.withColumn("source_file", relative_path(F.col("_metadata.file_path"), spark, root))
+        file = F.regexp_replace(relative_path(F.col("_metadata.file_path"), spark, root), "/part-[^/]*$", "")
+        df = df.withColumn("source_file", file)
         frames.append(df.select("source_file", *(layout if layout is not None else header)))
     return union_all(frames)
 
