@@ -47,6 +47,17 @@ def test_acceptance_reasons(spark):
     assert got == {2: "status", 3: "empty", 4: "unparsable", 5: "unparsable", 6: "unparsable", 7: "empty", **dict.fromkeys((9, 10, 11, 12, 14, 15, 16), "unparsable")}
 
 
+def test_bodies_are_parsed_once_and_by_several_tasks(spark):
+    # Made-up responses for the test, all in one partition.
+    rows = spark.range(40).selectExpr(
+        "id AS request_id", "6407 AS table_code", "'u' AS url", "timestamp_ntz'2020-03-01' AS fetched_at", "200 AS http_status", """concat('[{"V":"', id, '"},{"V":"2"}]') AS body"""
+    ).coalesce(1)
+    records = pl.payload_records(rows)
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2  # the two ways to read a body
+    assert records.groupBy(F.spark_partition_id()).count().count() > 1 or spark.sparkContext.defaultParallelism == 1
+    assert records.count() == 80
+
+
 def test_latest_fetch_ignores_later_failures(spark):
     import datetime as dt
 
