@@ -75,3 +75,12 @@ def test_partitions_keep_their_text_and_prune_by_name(spark):
     layers.publish_table(spark.createDataFrame(rows, "y string, v long"), lake, "parts_table", partition_by=["y"])
     assert {(r.y, r.v) for r in spark.table("parts_table").collect()} == set(rows)
     assert spark.table("parts_table").filter("y = '000000'").collect()[0].v == 2
+
+
+def test_a_partitioned_write_sorts_only_rows_of_many_folders(spark):
+    lake = scratch_lake(spark, "unsorted")
+    rows = spark.range(0, 4000, 1, 1).selectExpr("id", "id % 40 AS part")  # more folders than are written side by side
+    path = layers.overwrite_layer(rows, lake, "bronze", "t", partition_by=["part"])
+    assert int(spark.conf.get(layers.OPEN_FILES_SETTING)) == layers.OPEN_FILES
+    stored = layers.read_path(spark, path)
+    assert sorted(map(tuple, stored.collect())) == [(i, i % 40) for i in range(4000)]
