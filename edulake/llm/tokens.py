@@ -6,6 +6,7 @@ an argument, or else the environment variable ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import unicodedata
@@ -44,7 +45,8 @@ class TokenCache:
 
     ``encode`` takes a list of strings and returns their token ids; ``note`` gives a number to
     keep beside each string (:attr:`notes`, by row). Once more than ``limit`` characters are
-    held, each string counted as ``OVERHEAD`` more, the next call starts with an empty cache.
+    held, each string counted as ``OVERHEAD`` more, the next call first drops all strings that only one
+    call had, or all strings if the others fill over half of the limit.
     """
 
     OVERHEAD = 50
@@ -59,6 +61,21 @@ class TokenCache:
         self._ids = np.zeros(0, dtype=np.uint32)
         self._sizes = np.zeros(0, dtype=np.int64)
         self.notes = np.zeros(0, dtype=np.int64)
+        self._repeated = np.zeros(0, dtype=bool)
+
+    def _shrink(self) -> None:
+        """Keep the strings that several calls had, numbered anew."""
+        rows = np.flatnonzero(self._repeated)
+        kept = [string for string, again in zip(self._numbers, self._repeated.tolist()) if again]
+        held = sum(map(len, kept)) + self.OVERHEAD * len(kept)
+        ids, sizes = self.tokens(rows)
+        notes = self.notes[rows]
+        self._clear()
+        if 2 * held <= self._limit:
+            self._numbers.update(zip(kept, range(len(kept))))
+            self._held, self._ids, self._sizes, self.notes = held, ids, sizes, notes
+            self._starts = np.cumsum(sizes) - sizes
+            self._repeated = np.zeros(len(kept), dtype=bool)
 
     def _add(self, new: list) -> None:
         self._held += sum(map(len, new)) + self.OVERHEAD * len(new)
@@ -72,11 +89,14 @@ class TokenCache:
     def rows(self, strings: list) -> np.ndarray:
         """A number for each string, equal for equal strings, valid until the next call."""
         if self._held > self._limit:
-            self._clear()
+            self._shrink()
+        known = len(self._numbers)
         rows = np.fromiter(map(self._numbers.__getitem__, strings), dtype=np.int64, count=len(strings))
+        self._repeated[rows[rows < known]] = True
         if self._numbers.new:
             new, self._numbers.new = self._numbers.new, []
             self._add(new)
+            self._repeated = np.concatenate([self._repeated, np.zeros(len(new), dtype=bool)])
         return rows
 
     def tokens(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +140,19 @@ def _new_piece_cache(path: str) -> tuple[TokenCache, np.ndarray]:
 
 #: Before a space that follows other text, where the splitting rule of the byte vocabulary always cuts.
 _WORD_STARTS = re.compile(r"(?<=\S)(?= )")
-#: A space after other white space, in the words of Arrow's expressions.
-_SPACED_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
+#: Stands for a line break at the start of a unit.
+_LINE = "\x02"
+#: A space after other white space, or the sign for a line break, in the words of Arrow's expressions.
+_SPACED_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] |\x02"
+#: A line break that follows other text, where the splitting rule always cuts too.
+_LINE_END = r"([^\s\x0b\x1c-\x1f\x{85}\p{Z}])\n"
 #: The splitting rule that byte-level vocabularies of this kind are made with.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def _cut(text: str) -> list[str | bytes]:
     first, *rest = _WORD_STARTS.split(text)
-    return [first.encode(), *(word[1:] for word in rest)]
+    return [first.encode(), *(word.encode() if word[1:2] == _LINE else word[1:] for word in rest)]
 
 
 def word_units(texts: list[str]) -> tuple[list[str | bytes], np.ndarray, np.ndarray]:
@@ -136,12 +160,12 @@ def word_units(texts: list[str]) -> tuple[list[str | bytes], np.ndarray, np.ndar
 
     Returns units, nearly all distinct, the number of the unit at each place of all texts in a row, and how many
     places each text has. The first unit of a text is bytes. The others are strings that follow
-    a space, which they leave out.
+    a space, which they leave out, or start with ``_LINE`` for a line break.
     """
     column = pa.array(texts, pa.string())
     spaced = pc.match_substring_regex(column, _SPACED_RUN).to_numpy(zero_copy_only=False).astype(bool)
     # Arrow cuts and compares the words of texts with single spaces.
-    words = pc.split_pattern(column.filter(pa.array(~spaced)), " ")
+    words = pc.split_pattern(pc.replace_substring_regex(column.filter(pa.array(~spaced)), _LINE_END, rf"\1 {_LINE}"), " ")
     first, flat = words.offsets.to_numpy()[:-1], words.values
     coded = flat.dictionary_encode()
     units, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
@@ -187,21 +211,39 @@ class _ByteEncoder:
 
     def _new_word(self, word: str) -> list[int]:
         """The ids of a word that the splitting rule leaves whole."""
-        return [t.id for t in self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))]
+        if word.isascii() and word.isprintable():  # only the space has another letter
+            spelled = word.replace(" ", self._letters[32])
+        else:
+            spelled = word.encode().decode("latin-1").translate(self._letters)
+        return [t.id for t in self._model.tokenize(spelled)]
 
     def _ids(self, unit: str | bytes) -> list[int]:
-        if isinstance(unit, str):
-            if unit.isalpha():
-                return self._word(" " + unit)
-            if unit[-1:] in (",", ".") and unit[:-1].isalpha():
-                return self._ids(unit[:-1]) + self._word(unit[-1])
-        text = unit.decode() if isinstance(unit, bytes) else " " + unit
+        if isinstance(unit, bytes):
+            return self._text_ids(unit.decode())
+        if unit[:1] == _LINE:
+            start, word, ids = "", unit[1:], self._word("\n")
+        else:
+            start, word, ids = " ", unit, []
+        if word.isalpha():
+            return ids + self._word(start + word)
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            return ids + self._word(start + word[:-1]) + self._word(word[-1])
+        return self._text_ids((start or "\n") + word)
+
+    def _text_ids(self, text: str) -> list[int]:
         if any(a in text for a in self._added) or not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text):
             return self._tokenizer.encode(text, add_special_tokens=False).ids
         return [i for word in _SPLIT.findall(text) for i in self._word(word)]
 
     def __call__(self, units: list[str | bytes]) -> list[list[int]]:
-        return list(map(self._ids, units))
+        # The garbage collector would look through the many new lists again and again, and they hold no cycles.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return list(map(self._ids, units))
+        finally:
+            if collecting:
+                gc.enable()
 
 
 def byte_cache(path: str) -> TokenCache:

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from edulake.llm import token_files
 from edulake.llm.packed_ids import BLOCK, PackedIds
-from edulake.llm.tokens import BYTE_BPE, encode_texts, tokenizer_path
+from edulake.llm.tokens import BYTE_BPE, TokenCache, encode_texts, tokenizer_path, word_units
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,24 @@ def test_ids_are_those_of_the_library(library, texts):
     assert sizes.tolist() == [len(row) for row in want]
 
 
+def test_lines_are_cut_into_words_and_keep_their_ids(library):
+    texts = ["Boats lay low.\nNobody came,\nlow.\n\nBoats \x02 x", "low.\nNobody\x02", "\nBoats\n", "a \x02b\n\x02c", "a\r\nb\n'll\n<|endoftext|>\n\U0001df2b"]
+    ids, _ = encode_texts(texts, tokenizer_path(BYTE_BPE))
+    assert ids.tolist() == [i for e in library.encode_batch(texts, add_special_tokens=False) for i in e.ids]
+    assert {"low.", "\x02Nobody", "came"} <= set(word_units(["Boats low.\nNobody came"])[0])
+
+
+def test_full_cache_keeps_strings_that_come_again():
+    made = []
+    cache = TokenCache(lambda words: made.extend(words) or [[len(w)] * len(w) for w in words], limit=4 * TokenCache.OVERHEAD)
+    for words in (["of", "a"], ["of", "bbb", "cccc"], ["of", "dd", "of"], ["of", "a"]):
+        rows = cache.rows(words)
+        ids, sizes = cache.tokens(rows)
+        assert ids.tolist() == [len(w) for w in words for _ in w]
+        assert sizes.tolist() == cache.notes[rows].tolist() == [len(w) for w in words]
+    assert (made.count("of"), made.count("a")) == (1, 2)
+
+
 def test_files_hold_every_document_in_order(spark, library):
     """Made-up texts, with repeated rows, nulls and a very long one."""
     rng = random.Random(4)
