@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from threading import Barrier
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from edulake.functions import codebooks
 from edulake.functions.decode import decode, decode_strict
 from edulake.lake import Lake, scratch_lake
 from edulake.plans import refresh
+from edulake.plans.job import JobSpec
 
 
 def test_refresh_reports_every_gold_table(spark, sf0001):
@@ -51,6 +53,23 @@ def test_the_chosen_format_reaches_every_write(spark, sf0001):
     assert [r for r in rows if r.format != "orc" or not r.same] == []
 
 
+def _meeting_job(*inputs: str) -> JobSpec:
+    """A job that goes on only once a second run of it has begun."""
+    both = Barrier(2, timeout=60)
+
+    def body(ctx, given):
+        both.wait()
+        return ctx.publish(given[inputs[0]], "Encontro")
+
+    return JobSpec("meeting", inputs, body, "Encontro")
+
+
+def test_a_followed_and_a_fresh_run_go_on_together(spark, monkeypatch):
+    monkeypatch.setattr(refresh, "CENSUS_JOBS", (_meeting_job("rows"),))
+    rows = refresh.follow_inputs(spark, {"three": lambda spec: {"rows": spark.range(3)}}).collect()
+    assert [tuple(r) for r in rows] == [("three", "Encontro", 3, True)]
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.sampled_from(["1", "2", "9", "x", " 1", "Total", "Frequenta escola ou creche", ""])), max_size=40))
 def test_decoding_keeps_every_row(spark, values):
