@@ -57,3 +57,12 @@ def test_course_codebook_with_repeated_code_is_refused(spark):
 def test_course_codebook_is_broadcast(spark, sf0001):
     plan = school_teachers.decode_course_codes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_ages_and_years_are_matched_once_per_row(spark):
+    columns = ["source_file", *he.STUDENTS.layout]
+    rows = spark.createDataFrame([("2018/ALUNOS.CSV", *["30"] * (len(columns) - 1))], ", ".join(f"{c} string" for c in columns))
+    decoded = higher_ed.decoded(rows, he.STUDENTS)
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 3  # the age, the census year and the year of the file
+    assert decoded.select("Idade", "Grupo_de_Idade").first() == (30, "30 a 49")
